@@ -35,3 +35,25 @@ def load_order(log: DataFrame) -> DataFrame:
     w = Window.partitionBy("plan_id").orderBy(*LATEST_ORDER)
     return loads.select("plan_id", "upload_id", "revision", "uploaded_at",
                         F.lag("upload_id").over(w).alias("prev_upload"))
+
+
+def merge_latest(state: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """Fold new log rows into the per-plan state; associative and order-free.
+
+    The state keeps each plan's latest row *including* withdrawals, so an
+    older row arriving later can never bring a withdrawn plan back, plus
+    the running count of load rows.
+    """
+    incoming = latest_rows(rows)
+    if state is None:
+        return incoming
+    both = state.unionByName(incoming)
+    keep = F.struct("upload_id", "revision", "uploaded_at", "action")
+    return both.groupBy("plan_id").agg(F.max_by(keep, F.struct(*LATEST_ORDER)).alias("r"),
+                                       F.sum("revisions").alias("revisions")).select("plan_id", "r.*", "revisions")
+
+
+def visible(state: DataFrame) -> DataFrame:
+    """The current-revision view of a merged state: withdrawn plans dropped."""
+    return state.where(F.col("action") != "withdraw").select(
+        "plan_id", "upload_id", "revision", "uploaded_at", F.col("revisions").cast("bigint"))

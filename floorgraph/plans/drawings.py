@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from floorgraph.functions import geometry as geo
 from floorgraph.operators import drawing as dr
 from floorgraph.operators.revisions import current_revisions, load_order
-from floorgraph.session import work_path
+from floorgraph.session import cut, work_path
 from floorgraph.sources.tables import table
 
 
@@ -35,11 +35,11 @@ class Drawings:
 
     @cached_property
     def floors(self) -> DataFrame:
-        return dr.floor_layers(self.lines).cache()
+        return cut(dr.floor_layers(self.lines))
 
     @cached_property
     def polygons(self) -> DataFrame:
-        return dr.space_polygons(self.lines).cache()
+        return cut(dr.space_polygons(self.lines))
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -47,23 +47,23 @@ class Drawings:
 
     @cached_property
     def corridors(self) -> DataFrame:
-        return dr.corridor_polygons(self.polygons, self.labels).cache()
+        return cut(dr.corridor_polygons(self.polygons, self.labels))
 
     @cached_property
     def rooms(self) -> DataFrame:
-        return dr.room_polygons(self.polygons, self.corridors).cache()
+        return cut(dr.room_polygons(self.polygons, self.corridors))
 
     @cached_property
     def centroids(self) -> DataFrame:
-        return dr.room_centroids(self.rooms)
+        return cut(dr.room_centroids(self.rooms))
 
     @cached_property
     def leaves(self) -> DataFrame:
-        return dr.door_leaves(self.lines)
+        return cut(dr.door_leaves(self.lines))
 
     @cached_property
     def doors(self) -> DataFrame:
-        return dr.door_probes(dr.door_centres(self.leaves)).cache()
+        return cut(dr.door_probes(dr.door_centres(self.leaves)))
 
     @cached_property
     def spaces(self) -> DataFrame:
@@ -71,16 +71,16 @@ class Drawings:
 
     @cached_property
     def hits(self) -> DataFrame:
-        return dr.probe_hits(self.doors, self.spaces).cache()
+        return cut(dr.probe_hits(self.doors, self.spaces))
 
     @cached_property
     def adjacency(self) -> DataFrame:
-        return dr.space_adjacency(self.hits).cache()
+        return cut(dr.space_adjacency(self.hits))
 
     @cached_property
     def isolated(self) -> DataFrame:
         sides = self.adjacency.select("upload_id", "layer", F.explode(F.array("space1", "space2")).alias("gid"))
-        return self.rooms.select("upload_id", "layer", "gid").join(sides, ["upload_id", "layer", "gid"], "left_anti")
+        return cut(self.rooms.select("upload_id", "layer", "gid").join(sides, ["upload_id", "layer", "gid"], "left_anti"))
 
 
 def floor_layers(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,3 +276,10 @@ def revision_door_changes(spark: SparkSession, folder: str) -> DataFrame:
     out = removed.unionByName(added)
     return out.select("plan_id", "from_upload", "to_upload", F.col("a.x").alias("ax"), F.col("a.y").alias("ay"),
                       F.col("b.x").alias("bx"), F.col("b.y").alias("by"), "change")
+
+
+def load_drawing_features(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Stage CAD line and point features as clean tables and quarantine unusable ones."""
+    from floorgraph.sources.staging import stage
+    d = Drawings(spark, folder)
+    return stage(d.lines, d.points, out_dir or work_path(spark, "staged-features"))

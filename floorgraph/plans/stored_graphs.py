@@ -424,3 +424,58 @@ def cleaned_graph_report(spark: SparkSession, folder: str) -> DataFrame:
     rep = _report(g.main)
     return (rep.join(dropped, "graph_id")
             .withColumn("dropped_nodes", (F.col("all_nodes") - F.col("nodes")).cast("bigint")).drop("all_nodes"))
+
+
+# ---------------------------------------------------------------- sampled estimates
+
+def _sampled_sources(g: StoredGraphs, exact_nodes: int, samples: int, seed: int) -> DataFrame:
+    """Mark sources: every node of graphs up to ``exact_nodes``, else a Bernoulli sample.
+
+    Larger graphs keep each node with probability ``samples / n``, drawn from
+    a seeded hash of the node so the sample is spread over all tasks; the
+    probability is kept in ``p`` for unbiased scaling.
+    """
+    n = g.nodes.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n"))
+    p = F.when(F.col("n") <= exact_nodes, F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.lit(float(samples)) / F.col("n")))
+    u = (F.abs(F.xxhash64(F.lit(seed), "graph_id", "node_id")) % 1_000_000_007) / F.lit(1_000_000_007.0)
+    return (g.labelled.join(n, "graph_id").withColumn("p", p)
+            .withColumn("is_source", (F.col("p") >= 1.0) | (u < F.col("p"))))
+
+
+def approx_average_path_length(spark: SparkSession, folder: str, exact_nodes: int = 5000,
+                               samples: int = 2000, seed: int = 17) -> DataFrame:
+    """Mean shortest walking time, from sampled sources on graphs over ``exact_nodes`` nodes.
+
+    Exact for smaller graphs.  For larger ones the mean over sampled
+    sources of their mean distance to all other nodes is an unbiased
+    estimate of the all-pairs mean (Eppstein and Wang, 2004).
+    """
+    g = StoredGraphs(spark, folder)
+    marked = _sampled_sources(g, exact_nodes, samples, seed)
+    prepared = marked.withColumn("is_target", F.lit(True)).withColumn("weight", F.lit(1).cast("long"))
+    sums = paths.run_from_sources(prepared, g.numbered, "sums")
+    per_graph = sums.groupBy("graph_id").agg(F.sum("total").alias("sum_length"))
+    sources = marked.groupBy("graph_id").agg(F.sum(F.col("is_source").cast("long")).alias("k"),
+                                             F.count(F.lit(1)).alias("n"),
+                                             F.count_distinct("component").alias("components"))
+    est = travel_time(F.col("sum_length")) / (F.col("k") * (F.col("n") - 1))
+    return (sources.join(per_graph, "graph_id", "left")
+            .select("graph_id", F.col("components").cast("bigint"),
+                    F.when((F.col("components") == 1) & (F.col("n") > 1) & (F.col("k") > 0), est)
+                    .alias("average_path_length")))
+
+
+def approx_betweenness(spark: SparkSession, folder: str, exact_nodes: int = 5000,
+                       samples: int = 2000, seed: int = 17) -> DataFrame:
+    """Node betweenness, from sampled sources on graphs over ``exact_nodes`` nodes.
+
+    Dependencies summed over a Bernoulli sample of sources and divided by
+    the sampling probability estimate the exact sum without bias (Brandes
+    and Pich, 2007); smaller graphs are computed exactly.
+    """
+    g = StoredGraphs(spark, folder)
+    marked = _sampled_sources(g, exact_nodes, samples, seed)
+    probability = marked.select("graph_id", "p").distinct()
+    out = _betweenness(g, marked.drop("p", "n"), scale=F.lit(1.0))
+    return (out.join(probability, "graph_id")
+            .select("graph_id", "x", "y", (F.col("value") / F.col("p")).alias("value")))
