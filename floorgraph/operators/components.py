@@ -23,7 +23,7 @@ _LABELS = T.StructType([T.StructField("graph_id", T.LongType()), T.StructField("
                         T.StructField("component", T.LongType())])
 
 
-def _union_find_task(key, pdf: pd.DataFrame) -> pd.DataFrame:
+def _union_find_task(key, pdf):
     """Least-id labels of one graph's edge list by union-find with path halving."""
     u = pdf["u"].to_numpy(np.int64)
     v = pdf["v"].to_numpy(np.int64)

@@ -93,13 +93,14 @@ def clustering(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ru = deg.select("graph_id", F.col("node_id").alias("src"), F.col("degree").alias("ds"))
     rv = deg.select("graph_id", F.col("node_id").alias("dst"), F.col("degree").alias("dd"))
     ranked = plain.join(ru, ["graph_id", "src"]).join(rv, ["graph_id", "dst"])
-    low_first = F.struct("ds", "src") < F.struct("dd", "dst")
+    rank_s = F.struct(F.col("ds").alias("k"), F.col("src").alias("id"))
+    rank_d = F.struct(F.col("dd").alias("k"), F.col("dst").alias("id"))
+    low_first = rank_s < rank_d
     oriented = ranked.select(
         "graph_id",
         F.when(low_first, F.col("src")).otherwise(F.col("dst")).alias("a"),
         F.when(low_first, F.col("dst")).otherwise(F.col("src")).alias("b"),
-        F.when(low_first, F.struct("ds", "src")).otherwise(F.struct("dd", "dst")).alias("rb_low"),
-        F.when(low_first, F.struct("dd", "dst")).otherwise(F.struct("ds", "src")).alias("rb"),
+        F.when(low_first, rank_d).otherwise(rank_s).alias("rb"),
         "w")
     e1 = oriented.select("graph_id", "a", F.col("b").alias("v"), F.col("rb").alias("rv"), F.col("w").alias("w1"))
     e2 = oriented.select("graph_id", "a", F.col("b").alias("z"), F.col("rb").alias("rz"), F.col("w").alias("w2"))
@@ -124,7 +125,7 @@ _SPLITS = T.StructType([T.StructField("graph_id", T.LongType()), T.StructField("
                         T.StructField("split", T.LongType())])
 
 
-def _splits_task(key, pdf: pd.DataFrame) -> pd.DataFrame:
+def _splits_task(key, pdf):
     graph_id = int(key[0])
     nodes = pdf["node_id"].to_numpy(np.int64)
     ids = np.unique(np.concatenate([nodes, pdf["dst"].dropna().to_numpy(np.int64)]))

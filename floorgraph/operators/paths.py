@@ -46,7 +46,7 @@ _BETWEEN = T.StructType([
 def _kernel(mode: str, directed: bool, cutoff: float | None, seconds: int, units: int):
     """Build the per-task function for ``cogroup(...).applyInPandas``."""
 
-    def run(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    def run(key, left, right):
         graph_id = int(key[0])
         sources = left[left["role"] == "source"]
         targets = left[left["role"] == "target"]

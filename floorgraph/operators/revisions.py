@@ -26,7 +26,8 @@ def current_revisions(log: DataFrame) -> DataFrame:
     """
     latest = latest_rows(log)
     return latest.where(F.col("action") != "withdraw").select(
-        "plan_id", "upload_id", "revision", "uploaded_at", F.col("revisions").cast("bigint"))
+        "plan_id", "upload_id", "revision", F.col("uploaded_at").cast("timestamp"),
+        F.col("revisions").cast("bigint"))
 
 
 def load_order(log: DataFrame) -> DataFrame:
@@ -56,4 +57,5 @@ def merge_latest(state: DataFrame | None, rows: DataFrame) -> DataFrame:
 def visible(state: DataFrame) -> DataFrame:
     """The current-revision view of a merged state: withdrawn plans dropped."""
     return state.where(F.col("action") != "withdraw").select(
-        "plan_id", "upload_id", "revision", "uploaded_at", F.col("revisions").cast("bigint"))
+        "plan_id", "upload_id", "revision", F.col("uploaded_at").cast("timestamp"),
+        F.col("revisions").cast("bigint"))

@@ -243,7 +243,8 @@ def write_room_nodes(spark: SparkSession, folder: str, out_dir: str | None = Non
     back = spark.read.parquet(path)
     manifest = back.select("upload_id", "layer", F.input_file_name().alias("file")).distinct()
     manifest.write.mode("overwrite").parquet(f"{path}/_manifest")
-    return spark.read.parquet(path).select("upload_id", "layer", "stanza_id", "id", "x", "y")
+    return spark.read.parquet(path).select(F.col("upload_id").cast("bigint"), "layer", "stanza_id",
+                                            "id", "x", "y")
 
 
 def current_plan_rooms(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -258,7 +259,8 @@ def current_plan_rooms(spark: SparkSession, folder: str, out_dir: str | None = N
     path = out_dir or work_path(spark, "plan-rooms")
     (rooms.repartition("plan_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("plan_id").parquet(path))
-    return spark.read.parquet(path).select("plan_id", "upload_id", "layer", "gid", "x", "y")
+    return spark.read.parquet(path).select(F.col("plan_id").cast("bigint"), "upload_id", "layer",
+                                            "gid", "x", "y")
 
 
 def revision_door_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,4 +46,5 @@ def current_room_occupancy(spark: SparkSession, folder: str, state_dir: str | No
     old = read_current(spark, path)
     merged = merge_surveys(old, table(spark, folder, "room_occupancy"), table(spark, folder, "graph_rooms"))
     out = upsert_table(spark, path, merged)
-    return out.select("graph_id", "stanza_id", "occupants", "surveyed_at", F.col("surveys").cast("bigint"))
+    return out.select("graph_id", "stanza_id", "occupants", F.col("surveyed_at").cast("timestamp"),
+                      F.col("surveys").cast("bigint"))

@@ -21,7 +21,7 @@ from floorgraph.operators import measures
 from floorgraph.operators import paths
 from floorgraph.operators import siting
 from floorgraph.operators.occupancy import current_occupancy
-from floorgraph.session import work_path
+from floorgraph.session import cut, work_path
 from floorgraph.sources.tables import table
 
 
@@ -40,33 +40,37 @@ class StoredGraphs:
     def links(self) -> DataFrame:
         return table(self.spark, self.folder, "graph_links")
 
+    # The derived tables are materialised as reliable checkpoints: every job
+    # reuses them several times, and a cut lineage keeps the plans of the
+    # iterative steps built on them small.
+
     @cached_property
     def nodes(self) -> DataFrame:
-        return graph_ops.graph_nodes(self.rooms, self.links).cache()
+        return cut(graph_ops.graph_nodes(self.rooms, self.links))
 
     @cached_property
     def edges(self) -> DataFrame:
-        return graph_ops.graph_edges(self.links).cache()
+        return cut(graph_ops.graph_edges(self.links))
 
     @cached_property
     def numbered(self) -> DataFrame:
-        return graph_ops.numbered_edges(self.nodes, self.edges).cache()
+        return cut(graph_ops.numbered_edges(self.nodes, self.edges))
 
     @cached_property
     def labelled(self) -> DataFrame:
         """Nodes with ``component`` (least node id of the component) and ``size``."""
-        return comp_ops.with_components(self.nodes, self.numbered).cache()
+        return cut(comp_ops.with_components(self.nodes, self.numbered))
 
     @cached_property
     def main(self) -> "StoredGraphs":
         """The same graphs cut down to their main components."""
         keep = comp_ops.main_components(self.labelled)
-        kept = self.labelled.join(keep, ["graph_id", "component"], "left_semi").cache()
+        kept = cut(self.labelled.join(keep, ["graph_id", "component"], "left_semi"))
         view = StoredGraphs(self.spark, self.folder)
         view.__dict__["nodes"] = kept.select("graph_id", "x", "y", "node_id", "is_room")
         view.__dict__["labelled"] = kept
         ids = kept.select("graph_id", F.col("node_id").alias("src"))
-        view.__dict__["numbered"] = self.numbered.join(ids, ["graph_id", "src"], "left_semi").cache()
+        view.__dict__["numbered"] = cut(self.numbered.join(ids, ["graph_id", "src"], "left_semi"))
         return view
 
 

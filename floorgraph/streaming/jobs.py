@@ -67,7 +67,8 @@ def run_revision_stream(spark: SparkSession, source_dir: str, schema: T.StructTy
 
 def current_revision_table(spark: SparkSession, state_dir: str) -> DataFrame:
     state = EpochVersions(spark, state_dir).latest()
-    return visible(state).select("plan_id", "upload_id", "revision", "uploaded_at")
+    return visible(state).select("plan_id", "upload_id", "revision",
+                                  F.col("uploaded_at").cast("timestamp"))
 
 
 def run_occupancy_stream(spark: SparkSession, source_dir: str, schema: T.StructType, rooms: DataFrame,
@@ -85,7 +86,7 @@ def run_occupancy_stream(spark: SparkSession, source_dir: str, schema: T.StructT
 
 def current_occupancy_table(spark: SparkSession, state_dir: str) -> DataFrame:
     state = EpochVersions(spark, state_dir).latest()
-    return state.select("graph_id", "stanza_id", "occupants", "surveyed_at")
+    return state.select("graph_id", "stanza_id", "occupants", F.col("surveyed_at").cast("timestamp"))
 
 
 def run_feature_stream(spark: SparkSession, source_dir: str, schema: T.StructType, out_dir: str,
