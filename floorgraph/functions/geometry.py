@@ -124,6 +124,30 @@ def cells(xmin: Column, ymin: Column, xmax: Column, ymax: Column, size: float) -
     return F.flatten(F.transform(gx, lambda i: F.transform(gy, lambda j: F.struct(i.alias("cx"), j.alias("cy")))))
 
 
+# Coarsest level of the multi-level grid: cells of side size * 2**MAX_LEVEL.
+MAX_LEVEL = 48
+
+
+def grid_level(xmin: Column, ymin: Column, xmax: Column, ymax: Column, size: float) -> Column:
+    """Level at which a bounding box is no wider than one cell (side ``size * 2**level``).
+
+    At its own level a box covers at most 2 x 2 cells, however large it is,
+    so exploding it into cells stays bounded.
+    """
+    extent = F.greatest(xmax - xmin, ymax - ymin)
+    level = F.when(extent <= F.lit(size), F.lit(0)).otherwise(F.ceil(F.log2(extent / F.lit(size))))
+    return F.least(level, F.lit(MAX_LEVEL)).cast("int")
+
+
+def level_cells(xmin: Column, ymin: Column, xmax: Column, ymax: Column, size: float, level: Column) -> Column:
+    """Cells ``struct(level, cx, cy)`` covering a bounding box at grid ``level``."""
+    side = F.lit(size) * F.pow(F.lit(2.0), level)
+    gx = F.sequence(F.floor(xmin / side), F.floor(xmax / side))
+    gy = F.sequence(F.floor(ymin / side), F.floor(ymax / side))
+    return F.flatten(F.transform(gx, lambda i: F.transform(
+        gy, lambda j: F.struct(level.alias("level"), i.alias("cx"), j.alias("cy")))))
+
+
 def bbox(path: Column) -> tuple:
     xs = F.transform(path, lambda p: p["x"])
     ys = F.transform(path, lambda p: p["y"])

@@ -112,19 +112,37 @@ def corridor_labels(points: DataFrame) -> DataFrame:
 
 
 def _ring_cells(polys: DataFrame, size: float) -> DataFrame:
+    """Polygons exploded into the at most 2 x 2 cells of their own grid level."""
     xmin, ymin, xmax, ymax = geo.bbox(F.col("ring"))
-    return polys.withColumn("cell", F.explode(geo.cells(xmin, ymin, xmax, ymax, size)))
+    level = geo.grid_level(xmin, ymin, xmax, ymax, size)
+    return polys.withColumn("cell", F.explode(geo.level_cells(xmin, ymin, xmax, ymax, size, level)))
+
+
+def _levels_used(cells: DataFrame) -> DataFrame:
+    """Distinct ``upload_id, level`` of exploded polygon cells: one small row per upload and level."""
+    return cells.select("upload_id", F.col("cell.level").alias("level")).distinct()
+
+
+def _small_cells(df: DataFrame, levels: DataFrame, xmin, ymin, xmax, ymax, size: float) -> DataFrame:
+    """Small objects exploded into their cells at every grid level their upload's polygons use."""
+    with_levels = df.join(levels, "upload_id")
+    return with_levels.withColumn("cell", F.explode(geo.level_cells(xmin, ymin, xmax, ymax, size,
+                                                                    F.col("level")))).drop("level")
 
 
 def points_in_polygons(polys: DataFrame, pts: DataFrame, size: float = config.GRID_CELL) -> DataFrame:
     """Pairs of (polygon, point) of one upload with the point strictly inside.
 
     ``polys``: ``upload_id, gid, ring, ...``; ``pts``: ``upload_id, pgid, p``.
-    A grid equi-join on (upload_id, cell) finds candidates; each point sits
-    in exactly one cell, so each pair is produced once.
+    A multi-level grid equi-join on (upload_id, level, cell) finds the
+    candidates: each polygon sits at the level where it spans at most 2 x 2
+    cells, each point in exactly one cell per level, so each pair is
+    produced once and no polygon explodes into many rows.
     """
-    pc = pts.withColumn("cell", geo.point_cell(F.col("p"), size))
-    cand = _ring_cells(polys, size).join(pc, ["upload_id", "cell"])
+    pc = _ring_cells(polys, size)
+    p = F.col("p")
+    pts_c = _small_cells(pts, _levels_used(pc), p["x"], p["y"], p["x"], p["y"], size)
+    cand = pc.join(pts_c, ["upload_id", "cell"])
     return cand.where(geo.strictly_inside(F.col("p"), F.col("ring"))).drop("cell")
 
 
@@ -218,8 +236,8 @@ def probe_hits(probes: DataFrame, spaces: DataFrame, size: float = config.GRID_C
     p = probes.select("upload_id", F.col("gid").alias("door"), "a", "tip", "c")
     pxmin, pymin = F.least(F.col("a.x"), F.col("tip.x")), F.least(F.col("a.y"), F.col("tip.y"))
     pxmax, pymax = F.greatest(F.col("a.x"), F.col("tip.x")), F.greatest(F.col("a.y"), F.col("tip.y"))
-    pc = p.withColumn("cell", F.explode(geo.cells(pxmin, pymin, pxmax, pymax, size)))
     sc = _ring_cells(spaces, size)
+    pc = _small_cells(p, _levels_used(sc), pxmin, pymin, pxmax, pymax, size)
     cand = (sc.join(pc, ["upload_id", "cell"])
             .select("upload_id", "layer", "door", "gid", "space_id", "kind", "a", "tip", "c", "ring")
             .dropDuplicates(["upload_id", "layer", "door", "gid"]))

@@ -15,6 +15,7 @@ from floorgraph.functions import geometry as geo
 from floorgraph.operators import drawing as dr
 from floorgraph.operators.revisions import current_revisions, load_order
 from floorgraph.session import cut, work_path
+from floorgraph.sources.staging import write_partitioned
 from floorgraph.sources.tables import table
 
 
@@ -257,8 +258,7 @@ def current_plan_rooms(spark: SparkSession, folder: str, out_dir: str | None = N
     current = current_revisions(table(spark, folder, "drawings")).select("plan_id", "upload_id")
     rooms = d.centroids.join(current, "upload_id").select("plan_id", "upload_id", "layer", "gid", "x", "y")
     path = out_dir or work_path(spark, "plan-rooms")
-    (rooms.repartition("plan_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("plan_id").parquet(path))
+    write_partitioned(rooms, path, ("plan_id",), "gid")
     return spark.read.parquet(path).select(F.col("plan_id").cast("bigint"), "upload_id", "layer",
                                             "gid", "x", "y")
 

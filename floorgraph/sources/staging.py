@@ -53,10 +53,31 @@ def classify(lines: DataFrame, points: DataFrame) -> tuple[DataFrame, DataFrame]
     return l, p
 
 
-def write_by_upload(df: DataFrame, path: str) -> None:
-    """Write ``df`` partitioned by upload, replacing only the uploads it holds."""
-    (df.repartition("upload_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("upload_id").parquet(path))
+ROWS_PER_FILE = 1_000_000
+
+
+def write_partitioned(df: DataFrame, path: str, keys: tuple, spread_by: str,
+                      rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write ``df`` partitioned by ``keys``, replacing only the partitions it holds.
+
+    Each key is spread over ``ceil(rows / rows_per_file)`` writer tasks by a
+    hash of ``spread_by``, so one very large key (a campus drawing can hold
+    a tenth of all rows) is written by many tasks while a small one still
+    lands in a single file.  The per-key row counts are one small aggregate
+    row per key.
+    """
+    keys = list(keys)
+    sizes = df.groupBy(*keys).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).alias("_files"))
+    spread = df.join(sizes, keys).withColumn("_file_no", F.pmod(F.xxhash64(spread_by), F.col("_files")))
+    (spread.repartition(*keys, "_file_no").drop("_files", "_file_no")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*keys).parquet(path))
+
+
+def write_by_upload(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write features partitioned by upload, spreading large uploads over several files."""
+    write_partitioned(df, path, ("upload_id",), "gid", rows_per_file)
 
 
 def stage(lines: DataFrame, points: DataFrame, out_dir: str) -> DataFrame:
