@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floorgraph.functions.calibration import integer_travel_time, travel_time
@@ -340,7 +340,8 @@ def site_response_times(spark: SparkSession, folder: str) -> DataFrame:
     """Walking time from each graph's room-to-room site to every room, ranked slowest first."""
     g = StoredGraphs(spark, folder)
     site = _site(g, "room_to_room").select("graph_id", "x", "y")
-    site_ids = site.join(g.nodes, ["graph_id", "x", "y"]).select("graph_id", F.col("node_id").alias("site"))
+    # Materialised once: the second search below reads the sites several times.
+    site_ids = cut(site.join(g.nodes, ["graph_id", "x", "y"]).select("graph_id", F.col("node_id").alias("site")))
     prepared = (g.labelled.join(site_ids.withColumnRenamed("site", "node_id").withColumn("is_source", F.lit(True)),
                                 ["graph_id", "node_id"], "left")
                 .withColumn("is_source", F.coalesce("is_source", F.lit(False)))
@@ -350,7 +351,6 @@ def site_response_times(spark: SparkSession, folder: str) -> DataFrame:
     out = rooms.join(pairs.select("graph_id", F.col("node").alias("node_id"), "length"),
                      ["graph_id", "node_id"], "left")
     out = out.withColumn("time", travel_time(F.col("length")))
-    from pyspark.sql import Window
     w = Window.partitionBy("graph_id").orderBy(F.col("length").desc_nulls_last(), "x", "y")
     return out.select("graph_id", "x", "y", "time", F.row_number().over(w).cast("bigint").alias("rank"))
 
