@@ -26,19 +26,21 @@ def adjacency(n: int, src: np.ndarray, dst: np.ndarray, length: np.ndarray,
 
 
 def dijkstra(adj: list, source: int) -> dict:
-    """Least summed length from ``source`` to every node it reaches."""
+    """Least summed length from ``source`` to every node it reaches.
+
+    Lazy deletion: a popped entry longer than the node's best is stale.
+    """
     dist = {source: 0}
-    done = set()
     heap = [(0, source)]
     pop, push = heapq.heappop, heapq.heappush
+    get = dist.get
     while heap:
         d, u = pop(heap)
-        if u in done:
+        if d > dist[u]:
             continue
-        done.add(u)
         for v, w in adj[u]:
             nd = d + w
-            old = dist.get(v)
+            old = get(v)
             if old is None or nd < old:
                 dist[v] = nd
                 push(heap, (nd, v))
