@@ -114,8 +114,14 @@ def corridor_labels(points: DataFrame) -> DataFrame:
 def _ring_cells(polys: DataFrame, size: float) -> DataFrame:
     """Polygons exploded into the at most 2 x 2 cells of their own grid level."""
     xmin, ymin, xmax, ymax = geo.bbox(F.col("ring"))
-    level = geo.grid_level(xmin, ymin, xmax, ymax, size)
-    return polys.withColumn("cell", F.explode(geo.level_cells(xmin, ymin, xmax, ymax, size, level)))
+    # The box and level are columns of their own, so the cell expression refers to them
+    # instead of repeating the array scans it is built from.
+    boxed = (polys.withColumn("_xmin", xmin).withColumn("_ymin", ymin)
+             .withColumn("_xmax", xmax).withColumn("_ymax", ymax))
+    box = (F.col("_xmin"), F.col("_ymin"), F.col("_xmax"), F.col("_ymax"))
+    leveled = boxed.withColumn("_level", geo.grid_level(*box, size))
+    return leveled.withColumn("cell", F.explode(geo.level_cells(*box, size, F.col("_level")))).drop(
+        "_xmin", "_ymin", "_xmax", "_ymax", "_level")
 
 
 def _levels_used(cells: DataFrame) -> DataFrame:
