@@ -20,5 +20,5 @@ def travel_time(length: Column, seconds: int = config.CALIBRATION_SECONDS,
 
 def integer_travel_time(length: Column, seconds: int = config.CALIBRATION_SECONDS,
                         units: int = config.CALIBRATION_UNITS) -> Column:
-    """Whole seconds by integer division, as the original scripts computed."""
+    """Whole seconds by integer division of the floored length; short edges take zero seconds."""
     return F.floor(length.cast("bigint") * F.lit(seconds) / F.lit(units)).cast("bigint")
