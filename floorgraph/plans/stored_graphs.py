@@ -359,7 +359,9 @@ def occupancy_weighted_site(spark: SparkSession, folder: str) -> DataFrame:
     """Per graph, the room minimising walking time weighted by its current headcount."""
     g = StoredGraphs(spark, folder)
     occ = current_occupancy(table(spark, folder, "room_occupancy"), g.rooms)
+    # Repeated room rows are copies of one room: each room's weight counts once at its point.
     weights = (g.rooms.select("graph_id", "stanza_id", F.col("geom.x").alias("x"), F.col("geom.y").alias("y"))
+               .distinct()
                .join(occ.select("graph_id", "stanza_id", "occupants"), ["graph_id", "stanza_id"])
                .groupBy("graph_id", "x", "y").agg(F.sum("occupants").cast("long").alias("occupants")))
     labelled = (g.labelled.join(weights, ["graph_id", "x", "y"], "left")
