@@ -49,14 +49,19 @@ def ring_area(ring: Column) -> Column:
 
 
 def ring_centroid(ring: Column) -> Column:
-    """Area centroid of a closed ring; independent of start vertex, direction and repeated vertices."""
+    """Area centroid of a closed ring; independent of start vertex, direction and repeated vertices.
+
+    A ring without area has the middle of its extent.
+    """
     terms = _cross_terms(ring)
     zero = F.struct(F.lit(0.0).alias("c"), F.lit(0.0).alias("cx"), F.lit(0.0).alias("cy"))
     s = F.aggregate(terms, zero, lambda acc, t: F.struct((acc["c"] + t["c"]).alias("c"),
                                                           (acc["cx"] + t["cx"]).alias("cx"),
                                                           (acc["cy"] + t["cy"]).alias("cy")))
     a3 = s["c"] * 3.0
-    return point(ring[0]["x"] + s["cx"] / a3, ring[0]["y"] + s["cy"] / a3)
+    xmin, ymin, xmax, ymax = bbox(ring)
+    return point(F.when(a3 == 0, (xmin + xmax) / 2.0).otherwise(ring[0]["x"] + F.try_divide(s["cx"], a3)),
+                 F.when(a3 == 0, (ymin + ymax) / 2.0).otherwise(ring[0]["y"] + F.try_divide(s["cy"], a3)))
 
 
 def _orient(ax, ay, bx, by, cx, cy) -> Column:

@@ -47,45 +47,66 @@ def dijkstra(adj: list, source: int) -> dict:
     return dist
 
 
-def dependencies(adj: list, source: int) -> dict:
-    """Brandes (2001) pair dependencies of every node for one source.
+def level_routes(adj: list) -> dict[int, list[tuple[int, ...]]]:
+    """Routes over zero-length links only, by the node where they begin.
 
-    Returns ``delta[v]`` = sum over targets t != source of
-    sigma_st(v) / sigma_st, where sigma counts distinct shortest paths.
+    Such a route visits no node twice.  Nodes without zero-length links have
+    none here.
     """
-    seen = {source: 0}
-    sigma = {source: 1}
-    preds = {source: []}
-    order = []
-    settled = set()
-    heap = [(0, source, source)]
-    pop, push = heapq.heappop, heapq.heappush
-    while heap:
-        d, pred, v = pop(heap)
-        if v in settled:
-            continue
-        if pred != v:
-            sigma[v] = sigma.get(v, 0) + sigma[pred]
-        settled.add(v)
-        order.append(v)
-        for w, weight in adj[v]:
-            nd = d + weight
-            if w in settled:
-                continue
-            old = seen.get(w)
-            if old is None or nd < old:
-                seen[w] = nd
-                push(heap, (nd, v, w))
-                sigma[w] = 0
-                preds[w] = [v]
-            elif nd == old:
-                sigma[w] += sigma[v]
-                preds[w].append(v)
-    delta = dict.fromkeys(order, 0.0)
-    while order:
-        w = order.pop()
-        coeff = (1.0 + delta[w]) / sigma[w]
-        for v in preds.get(w, ()):
-            delta[v] += sigma[v] * coeff
-    delta.pop(source, None)
-    return delta
+    routes: dict[int, list[tuple[int, ...]]] = {}
+    for start, links in enumerate(adj):
+        if any(length == 0 for _, length in links):
+            routes[start] = found = [(start,)]
+            for route in found:  # grows while it is read
+                found += [(*route, v) for v in {v for v, length in adj[route[-1]] if length == 0} if v not in route]
+    return routes
+
+
+def route_shares(adj: list, source: int, level: dict[int, list[tuple[int, ...]]]) -> dict[int, float]:
+    """For each node, the summed share of shortest routes from ``source`` that pass through it.
+
+    The sum runs over all ends other than the source and the node itself.  A
+    shortest route is a series of steps that bring it farther from the source,
+    each followed by a stretch of zero-length links, which may be none.
+    ``level`` has these stretches (see ``level_routes``).
+    """
+    distance = dijkstra(adj, source)
+    order = sorted(distance, key=distance.get)
+    arriving = dict.fromkeys(order, 0)  # routes whose last step ends here
+    ending = dict.fromkeys(order, 0)  # routes that end here, after level links
+    arriving[source] = 1
+    steps = {u: [v for v, length in adj[u] if length > 0 and distance[u] + length == distance[v]] for u in order}
+
+    # nodes at equal distance are complete before any of them is left
+    at = 0
+    ranks = []
+    while at < len(order):
+        end = at
+        while end < len(order) and distance[order[end]] == distance[order[at]]:
+            end += 1
+        ranks.append(order[at:end])
+        at = end
+    for rank in ranks:
+        for u in rank:
+            for route in level.get(u, ((u,),)) if arriving[u] else ():
+                ending[route[-1]] += arriving[u]
+        for u in rank:
+            for v in steps[u]:
+                arriving[v] += ending[u]
+
+    share = dict.fromkeys(order, 0.0)
+    beyond = dict.fromkeys(order, 0.0)  # of one route that leaves here: summed shares of the ends it leads to
+    entering = dict.fromkeys(order, 0.0)  # the same for one route that arrives here
+    for rank in reversed(ranks):
+        for u in rank:
+            beyond[u] = sum(entering[v] for v in steps[u])
+        for u in rank:
+            for route in level.get(u, ((u,),)) if arriving[u] else ():
+                last = route[-1]
+                here = 1.0 / ending[last] if last != source else 0.0
+                entering[u] += here + beyond[last]
+                for v in route[:-1]:
+                    share[v] += arriving[u] * (here + beyond[last])
+                share[last] += arriving[u] * beyond[last]
+    del share[source]
+    return share

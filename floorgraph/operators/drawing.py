@@ -36,8 +36,7 @@ def is_corridor_text(text: F.Column) -> F.Column:
 
 def floor_layers(lines: DataFrame) -> DataFrame:
     """Storeys of every upload: ``upload_id, layer, floor_no, features``."""
-    storey = distinct_features(lines).where(is_storey_layer(F.col("layer")))
-    per_layer = storey.groupBy("upload_id", "layer").agg(F.count_distinct("gid").alias("features"))
+    per_layer = lines.where(is_storey_layer(F.col("layer"))).groupBy("upload_id", "layer").agg(F.count_distinct("gid").alias("features"))
     w = Window.partitionBy("upload_id").orderBy("layer")
     return per_layer.select("upload_id", "layer", F.row_number().over(w).cast("bigint").alias("floor_no"),
                             F.col("features").cast("bigint"))
@@ -45,7 +44,8 @@ def floor_layers(lines: DataFrame) -> DataFrame:
 
 def feature_numbering(lines: DataFrame) -> DataFrame:
     """Stable 1-based ids of the outline features of every storey."""
-    storey = distinct_features(lines).where(is_storey_layer(F.col("layer")) & F.col("geom").isNotNull())
+    storey = distinct_features(lines.where(is_storey_layer(F.col("layer")) & F.col("geom").isNotNull()).select(
+        "upload_id", "gid", "layer"))
     floors = floor_layers(lines).select("upload_id", "layer", "floor_no")
     w = Window.partitionBy("upload_id", "layer").orderBy("gid")
     return (storey.join(floors, ["upload_id", "layer"])
@@ -54,33 +54,32 @@ def feature_numbering(lines: DataFrame) -> DataFrame:
 
 
 def _join_parts(parts: F.Column) -> F.Column:
-    """Join the parts of a multi-line end to end, reversing parts as needed.
+    """Join the parts of a multi-line end to end, in any order and reversed as needed.
 
-    Returns ``struct(pts, ok)``; ``ok`` is false when a part cannot be
-    attached to either end of the line built so far.
+    No part is empty.  Returns ``struct(pts, rest)``; ``rest`` holds the parts
+    that fit neither end of the line ``pts``.
     """
-    first_part = parts[0]
-    start = F.struct(first_part.alias("pts"), F.lit(True).alias("ok"))
-    rest = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
-
-    def step(acc, p):
-        pts = acc["pts"]
-        head, tail = pts[0], F.element_at(pts, -1)
-        p_head, p_tail = p[0], F.element_at(p, -1)
-        n = F.size(p)
-        body = F.slice(p, 2, F.greatest(n - 1, F.lit(0)))
-        rbody = F.slice(F.reverse(p), 2, F.greatest(n - 1, F.lit(0)))
-        front = F.slice(p, 1, F.greatest(n - 1, F.lit(0)))
-        rfront = F.slice(F.reverse(p), 1, F.greatest(n - 1, F.lit(0)))
-        joined = (F.when(~acc["ok"] | (n == 0), F.lit(None))
-                  .when(p_head == tail, F.concat(pts, body))
-                  .when(p_tail == tail, F.concat(pts, rbody))
-                  .when(p_tail == head, F.concat(front, pts))
-                  .when(p_head == head, F.concat(rfront, pts)))
-        ok = acc["ok"] & joined.isNotNull()
-        return F.struct(F.when(ok, joined).otherwise(pts).alias("pts"), ok.alias("ok"))
-
-    return F.aggregate(rest, start, step)
+    def touches(line, part):
+        head, tail = line[0], F.element_at(line, -1)
+        return part[0].isin(head, tail) | F.element_at(part, -1).isin(head, tail)
+
+    def attach(line, part):
+        head, tail = line[0], F.element_at(line, -1)
+        back = F.reverse(part)
+        inner = F.size(part) - 1
+        return (F.when(part[0] == tail, F.concat(line, F.slice(part, F.lit(2), inner)))
+                .when(back[0] == tail, F.concat(line, F.slice(back, F.lit(2), inner)))
+                .when(back[0] == head, F.concat(F.slice(part, F.lit(1), inner), line))
+                .otherwise(F.concat(F.slice(back, F.lit(1), inner), line)))
+
+    def step(state, _):
+        line, rest = state["pts"], state["rest"]
+        place = F.array_position(F.transform(rest, lambda part: touches(line, part)), F.lit(True)).cast("int")
+        others = F.filter(rest, lambda part, i: i != place - 1)
+        return F.when(place > 0, F.struct(attach(line, F.get(rest, place - 1)).alias("pts"), others.alias("rest"))).otherwise(state)
+
+    start = F.struct(parts[0].alias("pts"), F.slice(parts, F.lit(2), F.size(parts)).alias("rest"))
+    return F.aggregate(parts, start, step)
 
 
 def space_polygons(lines: DataFrame) -> DataFrame:
@@ -89,11 +88,11 @@ def space_polygons(lines: DataFrame) -> DataFrame:
     ``upload_id, layer, gid, status, area, vertices, ring``; status is
     ``ok``, ``no_geometry``, ``not_closed`` or ``too_few_points``.
     """
-    floors = floor_layers(lines).select("upload_id", "layer")
-    outlines = distinct_features(lines).join(floors, ["upload_id", "layer"], "left_semi")
-    joined = outlines.withColumn("j", F.when(F.size("geom") > 0, _join_parts(F.col("geom"))))
+    outlines = distinct_features(lines.where(is_storey_layer(F.col("layer"))).select("upload_id", "gid", "layer", "geom"))
+    parts = outlines.withColumn("parts", F.filter("geom", lambda part: F.size(part) > 0))
+    joined = parts.withColumn("j", F.when(F.size("parts") > 0, _join_parts(F.col("parts"))))
     pts = F.col("j.pts")
-    closed = F.col("j.ok") & (F.size(pts) > 0) & (pts[0] == F.element_at(pts, -1))
+    closed = (F.size("j.rest") == 0) & (pts[0] == F.element_at(pts, -1))
     status = (F.when(F.col("geom").isNull(), F.lit("no_geometry"))
               .when(F.col("j").isNull() | ~closed, F.lit("not_closed"))
               .when(F.size(pts) < 4, F.lit("too_few_points"))
@@ -107,7 +106,7 @@ def space_polygons(lines: DataFrame) -> DataFrame:
 
 def corridor_labels(points: DataFrame) -> DataFrame:
     """Text points marking corridor space: ``upload_id, gid, x, y, text``."""
-    return (distinct_features(points).where(is_corridor_text(F.col("text")) & F.col("geom").isNotNull())
+    return (distinct_features(points.where(is_corridor_text(F.col("text")) & F.col("geom").isNotNull()))
             .select("upload_id", "gid", F.col("geom.x").alias("x"), F.col("geom.y").alias("y"), "text"))
 
 
@@ -180,8 +179,8 @@ def room_centroids(rooms: DataFrame) -> DataFrame:
 
 def room_labels(rooms: DataFrame, points: DataFrame) -> DataFrame:
     """Name of every room from the text points strictly inside it."""
-    texts = distinct_features(points).where(
-        F.col("geom").isNotNull() & F.col("text").isNotNull() & (F.trim(F.regexp_replace("text", r"(?U)\s", " ")) != ""))
+    texts = distinct_features(points.where(
+        F.col("geom").isNotNull() & F.col("text").isNotNull() & (F.trim(F.regexp_replace("text", r"(?U)\s", " ")) != "")))
     pts = texts.select("upload_id", F.col("gid").alias("pgid"), F.col("geom").alias("p"), "text")
     hits = points_in_polygons(rooms.select("upload_id", "gid", "ring"), pts)
     named = hits.groupBy("upload_id", "gid").agg(F.count_distinct("pgid").alias("labels"),
@@ -194,11 +193,10 @@ def room_labels(rooms: DataFrame, points: DataFrame) -> DataFrame:
 
 def door_leaves(lines: DataFrame, min_length: float = config.DOOR_MIN_LENGTH) -> DataFrame:
     """Straight door leaves longer than ``min_length``: ``upload_id, gid, a, b, length``."""
-    leaves = distinct_features(lines).where(is_door_leaf_class(F.col("layer"), F.col("subclasses"))
-                                            & F.col("geom").isNotNull())
+    leaves = distinct_features(lines.where(is_door_leaf_class(F.col("layer"), F.col("subclasses")) & F.col("geom").isNotNull())
+                               .select("upload_id", "gid", F.flatten("geom").alias("points"), "geom"))
     leaves = leaves.withColumn("length", geo.multi_length(F.col("geom")))
-    a = F.element_at(F.element_at("geom", 1), 1)
-    b = F.element_at(F.element_at("geom", -1), -1)
+    a, b = F.try_element_at("points", F.lit(1)), F.try_element_at("points", F.lit(-1))
     return (leaves.where(F.col("length") > min_length)
             .select("upload_id", "gid", a.alias("a"), b.alias("b"), "length"))
 
@@ -212,10 +210,13 @@ def door_centres(leaves: DataFrame) -> DataFrame:
 
 
 def door_probes(doors: DataFrame, reach: float = config.PROBE_REACH) -> DataFrame:
-    """Probe from each leaf's start away from the leaf: adds ``tip``."""
+    """Probe from each leaf's start away from the leaf: adds ``tip``.
+
+    A leaf that ends where it starts has no direction, and its probe no length.
+    """
     dx = F.col("a.x") - F.col("b.x")
     dy = F.col("a.y") - F.col("b.y")
-    norm = F.hypot(dx, dy)
+    norm = F.greatest(F.hypot(dx, dy), F.lit(1e-300))
     tip = geo.point(F.col("a.x") + F.lit(reach) * dx / norm, F.col("a.y") + F.lit(reach) * dy / norm)
     return doors.withColumn("tip", tip)
 
@@ -244,10 +245,8 @@ def probe_hits(probes: DataFrame, spaces: DataFrame, size: float = config.GRID_C
     pxmax, pymax = F.greatest(F.col("a.x"), F.col("tip.x")), F.greatest(F.col("a.y"), F.col("tip.y"))
     sc = _ring_cells(spaces, size)
     pc = _small_cells(p, _levels_used(sc), pxmin, pymin, pxmax, pymax, size)
-    cand = (sc.join(pc, ["upload_id", "cell"])
-            .select("upload_id", "layer", "door", "gid", "space_id", "kind", "a", "tip", "c", "ring")
-            .dropDuplicates(["upload_id", "layer", "door", "gid"]))
-    met = cand.where(geo.segment_meets_polygon(F.col("a"), F.col("tip"), F.col("ring")))
+    # Tested first, so that no outline is shuffled to remove repeated pairs.
+    met = sc.join(pc, ["upload_id", "cell"]).where(geo.segment_meets_polygon(F.col("a"), F.col("tip"), F.col("ring")))
     return met.select("upload_id", "layer", "door", "space_id", "kind", "c").dropDuplicates(
         ["upload_id", "layer", "door", "space_id"])
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from floorgraph import config
-from floorgraph.functions.shortest import adjacency, dependencies, dijkstra
+from floorgraph.functions.shortest import adjacency, dijkstra, level_routes, route_shares
 from floorgraph.session import cut, task_partitions
 
 PAIRS_PER_TASK = 4_000_000
@@ -61,6 +61,7 @@ def _kernel(mode: str, directed: bool, cutoff: float | None, seconds: int, units
         if len(targets):
             is_target = np.zeros(n, dtype=bool)
             is_target[[index[int(t)] for t in targets["node_id"].tolist()]] = True
+        level = level_routes(adj) if mode == "between" else {}
         out_a, out_b, out_c = [], [], []
         if mode in ("sums", "within", "between"):
             acc_total = np.zeros(n, dtype=np.int64) if mode != "between" else np.zeros(n, dtype=np.float64)
@@ -68,7 +69,7 @@ def _kernel(mode: str, directed: bool, cutoff: float | None, seconds: int, units
         for s, wgt in zip(sources["node_id"].tolist(), sources["weight"].tolist()):
             s_local = index[int(s)]
             if mode == "between":
-                for v, d in dependencies(adj, s_local).items():
+                for v, d in route_shares(adj, s_local, level).items():
                     acc_total[v] += d
                 continue
             dist = dijkstra(adj, s_local)
@@ -141,10 +142,10 @@ def run_from_sources(nodes: DataFrame, arcs: DataFrame, mode: str, *, directed:
     * ``sums``: ``graph_id, node, total, reached``: per target, the sum of
       ``weight * length`` over sources reaching it and how many do.
     * ``within``: ``graph_id, node, within``: sources within ``cutoff`` seconds.
-    * ``between``: ``graph_id, node, value``: summed Brandes dependencies.
+    * ``between``: ``graph_id, node, value``: summed shares of shortest routes.
     """
     arcs_c = _arcs_with_component(nodes, arcs)
-    plan = _plan_batches(nodes, arcs_c, pairs_per_task).cache()
+    plan = cut(_plan_batches(nodes, arcs_c, pairs_per_task))
     small = plan.where(F.col("arcs") <= max_task_arcs).select("graph_id", "component", "batches")
     large = plan.where(F.col("arcs") > max_task_arcs).select("graph_id", "component")
 
@@ -225,14 +226,14 @@ def relax_distances(sources: DataFrame, arcs: DataFrame, directed: bool = False,
     a = arcs.where(F.col("src") != F.col("dst")).select("graph_id", "src", "dst", "length")
     if not directed:
         a = a.unionByName(a.select("graph_id", F.col("dst").alias("src"), F.col("src").alias("dst"), "length"))
-    a = a.groupBy("graph_id", "src", "dst").agg(F.min("length").alias("length"))
+    steps = cut(a.groupBy("graph_id", F.col("src").alias("node"), "dst").agg(F.min("length").alias("step")))
     dist = cut(sources.select("graph_id", "source", "weight", F.col("source").alias("node"),
                               F.lit(0).cast("long").alias("length")))
     frontier = dist
     for _ in range(max_rounds):
-        cand = (frontier.join(a.withColumnRenamed("src", "node"), ["graph_id", "node"])
+        cand = (frontier.join(steps, ["graph_id", "node"])
                 .select("graph_id", "source", "weight", F.col("dst").alias("node"),
-                        (F.col("length") + a["length"]).alias("length"))
+                        (F.col("length") + F.col("step")).alias("length"))
                 .groupBy("graph_id", "source", "weight", "node").agg(F.min("length").alias("length")))
         old = dist.select("graph_id", "source", "node", F.col("length").alias("old"))
         improved = cut(cand.join(old, ["graph_id", "source", "node"], "left")

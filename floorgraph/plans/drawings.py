@@ -15,8 +15,9 @@ from floorgraph.functions import geometry as geo
 from floorgraph.operators import drawing as dr
 from floorgraph.operators.revisions import current_revisions, load_order
 from floorgraph.session import cut, work_path
-from floorgraph.sources.staging import write_partitioned
+from floorgraph.sources.staging import stage
 from floorgraph.sources.tables import table
+from floorgraph.sources.versions import current, publish
 
 
 class Drawings:
@@ -230,37 +231,32 @@ def write_room_nodes(spark: SparkSession, folder: str, out_dir: str | None = Non
     """Write one room-node file per storey and read the nodes back.
 
     ``stanza_id`` is the room's gid and ``id`` its 1-based rank by gid within
-    the storey.  The files are partitioned by storey and written with dynamic
-    partition overwrite, so a rerun replaces a storey's file instead of
-    appending to it.  The manifest of written files is in ``_manifest``.
+    the storey.  A rerun replaces all files, so a storey that has lost its
+    rooms has none.  The list of written files is the table's ``manifest``.
     """
     d = Drawings(spark, folder)
     w = Window.partitionBy("upload_id", "layer").orderBy("gid")
     nodes = d.centroids.select("upload_id", "layer", F.col("gid").alias("stanza_id"),
                                F.row_number().over(w).cast("bigint").alias("id"), "x", "y")
     path = out_dir or work_path(spark, "room-nodes")
-    (nodes.repartition("upload_id", "layer").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("upload_id", "layer").parquet(path))
-    back = spark.read.parquet(path)
-    manifest = back.select("upload_id", "layer", F.input_file_name().alias("file")).distinct()
-    manifest.write.mode("overwrite").parquet(f"{path}/_manifest")
-    return spark.read.parquet(path).select(F.col("upload_id").cast("bigint"), "layer", "stanza_id",
-                                            "id", "x", "y")
+    publish(spark, path, ("upload_id", "layer"), table=nodes.repartition("upload_id", "layer"))
+    back = current(spark, path)
+    publish(spark, f"{path}/manifest", table=back.select("upload_id", "layer", F.input_file_name().alias("file")).distinct())
+    return back.select(F.col("upload_id").cast("bigint"), F.col("layer").cast("string"), "stanza_id", "id", "x", "y")
 
 
 def current_plan_rooms(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Room centroids of the current revision of every plan.
 
-    The rooms are written partitioned by plan with dynamic partition
-    overwrite, so a newer revision replaces its plan's rows.
+    A rerun replaces the written table, so a newer revision replaces its
+    plan's rows and a withdrawn plan has none.
     """
     d = Drawings(spark, folder)
-    current = current_revisions(table(spark, folder, "drawings")).select("plan_id", "upload_id")
-    rooms = d.centroids.join(current, "upload_id").select("plan_id", "upload_id", "layer", "gid", "x", "y")
+    revisions = current_revisions(table(spark, folder, "drawings")).select("plan_id", "upload_id")
+    rooms = d.centroids.join(revisions, "upload_id").select("plan_id", "upload_id", "layer", "gid", "x", "y")
     path = out_dir or work_path(spark, "plan-rooms")
-    write_partitioned(rooms, path, ("plan_id",), "gid")
-    return spark.read.parquet(path).select(F.col("plan_id").cast("bigint"), "upload_id", "layer",
-                                            "gid", "x", "y")
+    publish(spark, path, table=rooms)
+    return current(spark, path)
 
 
 def revision_door_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,6 +278,5 @@ def revision_door_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_drawing_features(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Stage CAD line and point features as clean tables and quarantine unusable ones."""
-    from floorgraph.sources.staging import stage
     d = Drawings(spark, folder)
     return stage(d.lines, d.points, out_dir or work_path(spark, "staged-features"))

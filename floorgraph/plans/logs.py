@@ -9,42 +9,35 @@ from floorgraph.operators.occupancy import merge_surveys
 from floorgraph.operators.revisions import merge_latest, visible
 from floorgraph.session import work_path
 from floorgraph.sources.tables import table
+from floorgraph.sources.versions import current, publish
 
 
-def upsert_table(spark: SparkSession, path: str, merged: DataFrame) -> DataFrame:
-    """Replace the table at ``path`` with ``merged`` and read it back.
+def _merge_new(spark: SparkSession, path: str, rows: DataFrame, key: str, merge) -> DataFrame:
+    """Merge the rows whose ``key`` the table at ``path`` hasn't merged before, and return the new state.
 
-    The new version is written beside the old one and becomes current only
-    once complete, so a failed run leaves the previous version readable.
+    The keys are kept beside the state, so a log may be given again, in whole
+    or in part, without being counted twice.
     """
-    version = work_path(spark, "version").rsplit("/", 1)[-1]
-    target = f"{path}/{version}"
-    merged.write.mode("overwrite").parquet(target)
-    spark.createDataFrame([(target,)], "current string").write.mode("overwrite").json(f"{path}/_current")
-    return spark.read.parquet(target)
-
-
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        target = spark.read.json(f"{path}/_current").first()["current"]
-    except Exception:
-        return None
-    return spark.read.parquet(target)
+    merged = current(spark, path, "merged")
+    if merged is not None:
+        rows = rows.join(merged, key, "left_anti")
+    keys = rows.select(key)
+    publish(spark, path, state=merge(current(spark, path, "state"), rows),
+            merged=keys if merged is None else merged.union(keys))
+    return current(spark, path, "state")
 
 
 def current_drawing_revisions(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
     """Merge the upload log into the plan-keyed current table; withdrawn plans are deleted."""
     path = state_dir or work_path(spark, "current-revisions")
-    old = read_current(spark, path)
-    merged = merge_latest(old, table(spark, folder, "drawings"))
-    return visible(upsert_table(spark, path, merged))
+    return visible(_merge_new(spark, path, table(spark, folder, "drawings"), "upload_id", merge_latest))
 
 
 def current_room_occupancy(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
     """Merge the surveys into the room-keyed current headcount table."""
     path = state_dir or work_path(spark, "current-occupancy")
-    old = read_current(spark, path)
-    merged = merge_surveys(old, table(spark, folder, "room_occupancy"), table(spark, folder, "graph_rooms"))
-    out = upsert_table(spark, path, merged)
+    rooms = table(spark, folder, "graph_rooms")
+    out = _merge_new(spark, path, table(spark, folder, "room_occupancy"), "survey_id",
+                     lambda state, surveys: merge_surveys(state, surveys, rooms))
     return out.select("graph_id", "stanza_id", "occupants", F.col("surveyed_at").cast("timestamp"),
                       F.col("surveys").cast("bigint"))

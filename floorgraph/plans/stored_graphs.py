@@ -25,6 +25,10 @@ from floorgraph.session import cut, work_path
 from floorgraph.sources.tables import table
 
 
+# More zero-length links than any shortest route has.
+LEVEL_LINKS = 1 << 24
+
+
 class StoredGraphs:
     """Node, edge and component tables of every stored graph in a folder."""
 
@@ -398,9 +402,20 @@ def betweenness_centrality(spark: SparkSession, folder: str) -> DataFrame:
     return _betweenness(g, g.labelled.withColumn("is_source", F.lit(True)), scale=F.lit(1.0))
 
 
-def _betweenness(g: StoredGraphs, prepared: DataFrame, scale) -> DataFrame:
+def zero_weight_betweenness(spark: SparkSession, folder: str) -> DataFrame:
+    """Betweenness where, of equally short routes, those with the fewest zero-length links count.
+
+    So two nodes drawn at almost the same place don't take routes from each other.
+    """
+    g = StoredGraphs(spark, folder)
+    # Every link gets a positive weight in which lengths come first and zero-length links second.
+    links = g.numbered.withColumn("length", F.col("length") * LEVEL_LINKS + (F.col("length") == 0).cast("long"))
+    return _betweenness(g, g.labelled.withColumn("is_source", F.lit(True)), scale=F.lit(1.0), edges=links)
+
+
+def _betweenness(g: StoredGraphs, prepared: DataFrame, scale, edges: DataFrame | None = None) -> DataFrame:
     prepared = prepared.withColumn("is_target", F.lit(True)).withColumn("weight", F.lit(1).cast("long"))
-    raw = paths.run_from_sources(prepared, g.numbered, "between")
+    raw = paths.run_from_sources(prepared, g.numbered if edges is None else edges, "between")
     n = g.nodes.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n"))
     out = (g.nodes.join(raw.withColumnRenamed("node", "node_id"), ["graph_id", "node_id"], "left")
            .join(n, "graph_id"))

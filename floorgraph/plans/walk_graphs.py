@@ -20,6 +20,7 @@ from floorgraph.operators import corridors as co
 from floorgraph.plans.drawings import Drawings, _room_door_links
 from floorgraph.plans import stored_graphs as sg
 from floorgraph.session import cut, work_path
+from floorgraph.sources.versions import current, publish
 
 STOREY = ["upload_id", "layer"]
 MAX_FLOORS = 1024
@@ -101,7 +102,7 @@ class WalkGraphs(Drawings):
             F.struct(F.col("x"), F.col("y")).alias("geom"))
         links = self.links(keep_loops).join(ids, STOREY).select(
             "graph_id", F.lit("drawing").alias("source_file"), "id",
-            F.round(F.col("length") * EXPORT_SCALE).cast("bigint").alias("st_length"),
+            F.floor(F.col("length") * EXPORT_SCALE).cast("bigint").alias("st_length"),
             F.array("a", "b").alias("geom"))
         return rooms, links
 
@@ -203,7 +204,7 @@ def drawing_to_walk_graph(spark: SparkSession, folder: str, keep_loops: bool = F
         "graph_id", *STOREY, F.col("kind").alias("element"), "id", F.lit(None).cast("bigint").alias("stanza_id"),
         *_xy("a", "a"), *_xy("b", "b"), "length")
     out = rooms.unionByName(links)
-    return out.withColumn("time", travel_time(F.round(F.col("length") * EXPORT_SCALE)))
+    return out.withColumn("time", travel_time(F.floor(F.col("length") * EXPORT_SCALE)))
 
 
 def write_walk_links(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -212,12 +213,10 @@ def write_walk_links(spark: SparkSession, folder: str, out_dir: str | None = Non
     links = w.links().select(*STOREY, "id", F.floor(F.col("length") * EXPORT_SCALE).cast("bigint").alias("st_length"),
                              F.array("a", "b").alias("geom"))
     path = out_dir or work_path(spark, "walk-links")
-    (links.repartition(*STOREY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*STOREY).parquet(path))
-    back = spark.read.parquet(path)
-    back.select(*STOREY, F.input_file_name().alias("file")).distinct().write.mode("overwrite").parquet(
-        f"{path}/_manifest")
-    return spark.read.parquet(path).select(*STOREY, "id", "st_length", "geom")
+    publish(spark, path, STOREY, table=links.repartition(*STOREY))
+    back = current(spark, path)
+    publish(spark, f"{path}/manifest", table=back.select(*STOREY, F.input_file_name().alias("file")).distinct())
+    return back.select(*STOREY, "id", "st_length", "geom")
 
 
 def drawing_site_room_to_room(spark: SparkSession, folder: str) -> DataFrame:

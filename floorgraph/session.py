@@ -13,8 +13,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder.
 
     The folder comes from ``spark.checkpoint.dir`` (or one already set on
-    the context).  Only when neither is set, as in a local test session, a
-    fresh temporary folder is created and registered.
+    the context).  When neither is set, a session with a ``local`` master gets
+    a fresh temporary folder; on a cluster that is an error, since executors
+    don't see each other's folders.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -22,6 +23,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="floorgraph-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -3,7 +3,9 @@
 Exact repeated rows are dropped, empty attribute strings become NULL and
 every feature gets a status: ``ok`` or the first reason it cannot be used.
 Staged and quarantined rows are written partitioned by ``upload_id`` with
-dynamic partition overwrite, so re-running an upload replaces its rows.
+dynamic partition overwrite, so re-running an upload replaces its rows.  An
+upload that has no rows in one of the tables gets one with a null ``gid``
+there, which takes the place of rows from an earlier run.
 """
 
 from __future__ import annotations
@@ -86,15 +88,22 @@ def stage(lines: DataFrame, points: DataFrame, out_dir: str) -> DataFrame:
     Returns ``source, upload_id, gid, layer, status, n_points``.
     """
     l, p = classify(lines, points)
-    l = l.cache()
-    p = p.cache()
-    write_by_upload(l.where(F.col("status") == "ok").drop("status"), f"{out_dir}/lines")
-    write_by_upload(p.where(F.col("status") == "ok").drop("status"), f"{out_dir}/points")
+    status = (l.select(F.lit("lines").alias("source"), "upload_id", "gid", "layer", "status", "n_points")
+              .unionByName(p.select(F.lit("points").alias("source"), "upload_id", "gid", "layer", "status", "n_points")))
+    l, p = l.persist(), p.persist()
+    delivered = l.select("upload_id").union(p.select("upload_id")).distinct()
+
+    def write(df: DataFrame, name: str) -> None:
+        without = delivered.join(df.select("upload_id").distinct(), "upload_id", "left_anti")
+        write_by_upload(df.unionByName(without, allowMissingColumns=True), f"{out_dir}/{name}")
+
+    write(l.where(F.col("status") == "ok").drop("status"), "lines")
+    write(p.where(F.col("status") == "ok").drop("status"), "points")
     rejects = (l.where(F.col("status") != "ok").select("upload_id", "gid", F.lit("lines").alias("table_name"),
                                                         F.col("status").alias("reason"))
                .unionByName(p.where(F.col("status") != "ok").select(
                    "upload_id", "gid", F.lit("points").alias("table_name"), F.col("status").alias("reason"))))
-    write_by_upload(rejects, f"{out_dir}/quarantine")
-    return (l.select(F.lit("lines").alias("source"), "upload_id", "gid", "layer", "status", "n_points")
-            .unionByName(p.select(F.lit("points").alias("source"), "upload_id", "gid", "layer", "status",
-                                  "n_points")))
+    write(rejects, "quarantine")
+    l.unpersist()
+    p.unpersist()
+    return status

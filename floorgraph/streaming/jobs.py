@@ -9,6 +9,8 @@ rebuilds its version from the one before it, so a restart at any point
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,7 @@ from pyspark.sql import types as T
 from floorgraph.operators.occupancy import merge_surveys
 from floorgraph.operators.revisions import merge_latest, visible
 from floorgraph.sources.staging import line_status
+from floorgraph.sources.versions import read_if_there
 
 
 class EpochVersions:
@@ -26,10 +29,7 @@ class EpochVersions:
         self.path = path.rstrip("/")
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/_log")
-        except Exception:
-            return None
+        return read_if_there(self.spark, f"{self.path}/_log")
 
     def latest(self, before: int | None = None) -> DataFrame | None:
         """The newest version, or the newest one older than epoch ``before``."""
@@ -112,13 +112,6 @@ def run_feature_stream(spark: SparkSession, source_dir: str, schema: T.StructTyp
 
 
 def staged_feature_status(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = []
-    for name in ("staged", "quarantine"):
-        try:
-            parts.append(spark.read.parquet(f"{out_dir}/{name}").select("upload_id", "gid", "layer", "status"))
-        except Exception:
-            continue
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Status of every streamed feature; a table without rows so far may not exist yet."""
+    found = [df for name in ("staged", "quarantine") if (df := read_if_there(spark, f"{out_dir}/{name}")) is not None]
+    return functools.reduce(DataFrame.union, [df.select("upload_id", "gid", "layer", "status") for df in found])

@@ -40,3 +40,13 @@ def test_stored_graph_plan(spark, folder):
     scan = plan_text(links.select("graph_id", "st_length").where("st_length > 100"))
     assert "PushedFilters: [IsNotNull(st_length), GreaterThan(st_length,100)]" in scan
     assert "ReadSchema: struct<graph_id:bigint,st_length:bigint>" in scan
+
+
+def test_layer_filters_reach_the_scan(spark, folder):
+    """Features of other layers are dropped while reading, before repeated rows are removed."""
+    lines = table(spark, folder, "cad_lines")
+    for job in (dr.door_leaves, dr.floor_layers, dr.space_polygons, dr.feature_numbering):
+        text = job(lines)._jdf.queryExecution().executedPlan().toString()
+        for scan in text.split("FileScan parquet")[1:]:
+            assert "DataFilters: [" in scan and "layer" in scan.split("DataFilters: ")[1].split("]")[0], text[:3000]
+            assert "extendeden" not in scan.split("ReadSchema")[1].split("\n")[0]
