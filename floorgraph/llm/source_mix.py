@@ -22,7 +22,7 @@ from floorgraph.llm.near_duplicates import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 64
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 1_000_000
 
 
 def apportion(votes: np.ndarray, seats: int) -> np.ndarray:
