@@ -8,11 +8,13 @@ output folder; without one they write under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import functools
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from floorgraph import config
 from floorgraph.functions.calibration import integer_travel_time, travel_time
 from floorgraph.functions.geometry import path_length
 from floorgraph.operators import components as comp_ops
@@ -376,6 +378,59 @@ def occupancy_weighted_site(spark: SparkSession, folder: str) -> DataFrame:
     return siting.with_seconds(siting.best_site(cands)).select("graph_id", "x", "y", "total")
 
 
+def site_with_link_paces(spark: SparkSession, folder: str,
+                         rate: float = config.CALIBRATION_SECONDS / config.CALIBRATION_UNITS) -> DataFrame:
+    """Per graph, the best room when links have their own walking speeds.
+
+    ``length_only_total`` is what the room chosen by length alone costs at
+    these speeds.  ``rate`` is seconds per length unit at the usual speed.
+    """
+    g = StoredGraphs(spark, folder)
+    ends = [F.struct(F.col(f"{c}.x").alias("x"), F.col(f"{c}.y").alias("y")) for c in "ab"]
+    paces = (table(spark, folder, "link_paces").where("pace_pct > 0")
+             .groupBy("graph_id", F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+             .agg(F.max_by("pace_pct", "pace_id").alias("pace")))
+    low, high = (_xy(g.nodes, end, "x", "y").select("graph_id", end, F.struct("x", "y").alias(name))
+                 for end, name in (("src", "low"), ("dst", "high")))
+    paced = (g.numbered.join(low, ["graph_id", "src"]).join(high, ["graph_id", "dst"])
+             .join(paces, ["graph_id", "low", "high"], "left")
+             .select("graph_id", "src", "dst", (F.col("length") * F.coalesce("pace", F.lit(100))).alias("length")))
+    totals = cut(siting.node_totals(g.labelled, cut(paced), sources="rooms", targets_rooms=True))
+    by_length = siting.best_site(siting.candidates(_variant_totals(g, "room_to_room"), "room_to_room")).select("graph_id", "x", "y")
+    usual = totals.join(by_length, ["graph_id", "x", "y"]).select("graph_id", F.col("total_length").alias("usual"))
+    best = siting.best_site(siting.candidates(totals, "room_to_room")).join(usual, "graph_id", "left")
+    return best.select("graph_id", "x", "y", (F.col("total_length") / 100 * F.lit(rate)).alias("total"),
+                       (F.col("usual") / 100 * F.lit(rate)).alias("length_only_total"))
+
+
+def device_coverage_plan(spark: SparkSession, folder: str, cutoff: float = 60.0, out_dir: str | None = None) -> DataFrame:
+    """Rooms for the devices of each storey, so that every room is within ``cutoff`` seconds of one.
+
+    Each choice covers the most rooms that are still open, ties going to the
+    least (x, y).  Only the main component of a graph counts.
+    """
+    g = StoredGraphs(spark, folder).main
+    prepared = (g.labelled.withColumn("is_source", F.col("is_room")).withColumn("is_target", F.col("is_room"))
+                .withColumn("weight", F.lit(1).cast("long")))
+    near = paths.run_from_sources(prepared, g.numbered, "pairs", targets_all=False).where(
+        config.CALIBRATION_SECONDS * F.col("length") <= config.CALIBRATION_UNITS * F.lit(cutoff))
+    # Node ids follow (x, y), so the least id breaks ties.  Every round chooses one room in each graph.
+    open_ = cut(near.select("graph_id", "source", "node"))
+    chosen = []
+    while open_.take(1):
+        gains = open_.groupBy("graph_id", "source").agg(F.count("*").alias("gain"))
+        best = cut(gains.groupBy("graph_id").agg(F.min(F.struct((-F.col("gain")).alias("minus"), "source")).alias("best")).select(
+            "graph_id", F.lit(len(chosen) + 1).cast("long").alias("rank"), F.col("best.source").alias("node_id"),
+            (-F.col("best.minus")).alias("newly_covered")))
+        chosen.append(best)
+        covered = open_.join(best.select("graph_id", F.col("node_id").alias("source")), ["graph_id", "source"]).select("graph_id", "node")
+        open_ = cut(open_.join(covered, ["graph_id", "node"], "left_anti"))
+    if not chosen:
+        chosen = [g.nodes.limit(0).select("graph_id", F.lit(0).cast("long").alias("rank"), "node_id", F.lit(0).cast("long").alias("newly_covered"))]
+    plan = functools.reduce(DataFrame.union, chosen).join(g.nodes, ["graph_id", "node_id"])
+    return _write(plan.select("graph_id", "rank", "x", "y", "newly_covered"), spark, out_dir, "coverage-plan")
+
+
 # ---------------------------------------------------------------- path measures and reports
 
 def _path_sums(g: StoredGraphs) -> DataFrame:
