@@ -151,7 +151,7 @@ def door_corridor_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corridor_stations(spark: SparkSession, folder: str) -> DataFrame:
-    """Stations on the centreline: segment ends and door feet, each with its owner segment."""
+    """Stations on the centreline: segment ends and door feet, each with the line it ends."""
     s = WalkGraphs(spark, folder).stations
     return s.select(*STOREY, "station_id", "owner", *_xy("p", ""))
 
