@@ -6,9 +6,9 @@ confirmed on the full sets.  Buckets are never expanded into all pairs:
 
 - texts with equal sets count as one, however many there are;
 - in every bucket each member is compared with the smallest one;
-- where this leaves a bucket with members of several components, members of
-  different components are compared with each other by signature, in blocks
-  of bounded size, and likely pairs are confirmed too.
+- where this leaves a bucket with members of several components, these are
+  compared with each other in blocks of bounded size, which return only the
+  links that merge components.
 
 So a link is lost only if its texts share no bucket, which the number of
 bands makes as rare as wanted.
@@ -121,33 +121,48 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, banding: Banding) -> DataFrame
 
 
 def _across_components(members: DataFrame, banding: Banding) -> DataFrame:
-    """Likely pairs of bucket members that belong to different components.
+    """Links between bucket members that belong to different components.
 
-    ``members`` has ``bucket``, ``n`` (its size), ``id``, ``component`` and
-    ``minima``.  Large buckets are dealt into blocks, and each pair of blocks
-    is a task of its own.
+    ``members`` has ``bucket``, ``n`` (its size), ``id``, ``component``,
+    ``minima`` and ``shingles``.  Large buckets are dealt into blocks, and each
+    pair of blocks is a task of its own.  A task merges components as it goes,
+    so it returns fewer links than it has members.
     """
     side = F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")
     members = members.withColumn("own", F.pmod(F.xxhash64("id"), side).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), side - 1)))
 
     def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("id")
-        i, component, own = (rows[c].to_numpy() for c in ("id", "component", "own"))
+        i, component, own = (rows[c].to_numpy().copy() for c in ("id", "component", "own"))
         minima = np.frombuffer(b"".join(rows["minima"].to_pylist()), np.uint8).reshape(len(rows), -1)
-        u, v = [], []
-        for at in range(len(rows) - 1):
+        sets = pa.concat_arrays(rows["shingles"].chunks)
+        size = sets.value_lengths().to_numpy()
+        begin = np.cumsum(size) - size
+        values, shingle = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+        marked = np.zeros(len(values), bool)
+        two_blocks = own.min() != own.max()
+        links: list[tuple[int, int]] = []
+        for at in range(len(i) - 1):
             rest = np.flatnonzero(component[at + 1:] != component[at]) + at + 1
-            if own[0] != own[-1] or own.min() != own.max():
+            if two_blocks:
                 rest = rest[own[rest] != own[at]]
             near = rest[_agreement(minima[rest], minima[at]) >= banding.likely] if len(rest) else rest
-            u.append(np.full(len(near), i[at]))
-            v.append(i[near])
-        return pa.table({"u": np.concatenate(u or [i[:0]]), "v": np.concatenate(v or [i[:0]])})
+            if not len(near):
+                continue
+            mine = shingle[begin[at]:begin[at] + size[at]]
+            marked[mine] = True
+            common = np.array([np.count_nonzero(marked[shingle[begin[j]:begin[j] + size[j]]]) for j in near])
+            marked[mine] = False
+            for j in near[100 * common >= banding.percent * (size[at] + size[near] - common)]:
+                if component[j] != component[at]:
+                    links.append((i[at], i[j]))
+                    component[component == component[j]] = component[at]
+        u, v = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"u": u, "v": v})
 
     return (members.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                           "own", "id", "component", "minima")
-            .groupBy("bucket", "low", "high").applyInArrow(compare, "u long, v long").distinct())
+                           "own", "id", "component", "minima", "shingles")
+            .groupBy("bucket", "low", "high").applyInArrow(compare, "u long, v long"))
 
 
 def near_duplicates(texts: DataFrame, banding: Banding = Banding()) -> DataFrame:
@@ -189,9 +204,12 @@ def near_duplicates(texts: DataFrame, banding: Banding = Banding()) -> DataFrame
 
     placed = members.join(part, members["id"] == part["node"], "left").select(
         "bucket", "n", "id", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    across = _across_components(placed.join(mixed.select("bucket"), "bucket").join(minima, "id"), banding)
-    more = _confirmed(across, sets, banding)
+    mixed = placed.groupBy("bucket").agg(
+        F.min("component").alias("a"), F.max("component").alias("b"), F.first("n").alias("n"),
+        F.bit_xor(F.xxhash64("id")).alias("who")).where("a < b")
+    # similar texts share many buckets; of those with the same members one will do
+    mixed = mixed.groupBy("who", "n").agg(F.min("bucket").alias("bucket")).select("bucket")
+    more = _across_components(placed.join(mixed, "bucket").join(minima, "id").join(sets, "id"), banding)
     part = components(part.select(F.col("node").alias("u"), F.col("component").alias("v")).union(more))
 
     of_set = classes.join(part, classes["first"] == part["node"], "left").select(
