@@ -6,6 +6,8 @@ module constants so callers can pass different ones to the operators that
 take them as parameters.
 """
 
+from typing import NamedTuple
+
 # SQL LIKE pattern of space outline layers; '_' matches any one character,
 # so the blanks in names such as 'P1 superfici attuali perimetro' match.
 OUTLINE_LAYER_PATTERN = "%superfici_attuali_perimetro%"
@@ -34,5 +36,15 @@ CORRIDOR_WORD = "corridoio"
 CALIBRATION_SECONDS = 51
 CALIBRATION_UNITS = 5594
 
+
+class Pace(NamedTuple):
+    """Walking speed: ``seconds`` for ``units`` of length, both whole numbers so that ties stay exact."""
+
+    seconds: int = CALIBRATION_SECONDS
+    units: int = CALIBRATION_UNITS
+
+
+USUAL_PACE = Pace()
+
 # Side of the square cells used to join geometries by location.
 GRID_CELL = 4.0

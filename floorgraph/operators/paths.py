@@ -14,8 +14,6 @@ min-aggregates, checkpointed each round) instead.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -244,14 +242,3 @@ def relax_distances(sources: DataFrame, arcs: DataFrame, directed: bool = False,
                              "left_anti").unionByName(improved))
         frontier = improved
     raise RuntimeError(f"shortest paths did not settle in {max_rounds} rounds")
-
-
-def seconds_of(length_col: str = "length") -> "F.Column":
-    """Walking seconds of an exact length column."""
-    return (F.col(length_col) * F.lit(config.CALIBRATION_SECONDS)).cast("double") / F.lit(
-        float(config.CALIBRATION_UNITS))
-
-
-def batches_needed(n: int, sources: int, pairs_per_task: int = PAIRS_PER_TASK) -> int:
-    """How many source batches a component of ``n`` nodes is split into."""
-    return max(1, math.ceil(sources * n / pairs_per_task))

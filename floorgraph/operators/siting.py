@@ -34,12 +34,11 @@ def node_totals(nodes: DataFrame, arcs: DataFrame, sources: str = "all", weight_
             .withColumn("reached", F.coalesce("reached", F.lit(0)).cast("bigint")).drop("total"))
 
 
-def candidates(totals: DataFrame, variant: str) -> DataFrame:
+def candidates(totals: DataFrame, variant: str, pace: config.Pace = config.USUAL_PACE) -> DataFrame:
     """Filter totals to the candidates of a siting variant."""
     if variant == "all_to_all":
         # total > 1 second, tested exactly on the integer length sum.
-        return totals.where(F.col("total_length") * F.lit(config.CALIBRATION_SECONDS)
-                            > F.lit(config.CALIBRATION_UNITS))
+        return totals.where(F.col("total_length") * F.lit(pace.seconds) > F.lit(pace.units))
     return totals.where(F.col("is_room") & (F.col("total_length") != 0))
 
 
@@ -57,5 +56,6 @@ def ranked_sites(cands: DataFrame, n: int) -> DataFrame:
     return cands.withColumn("rank", F.row_number().over(w).cast("bigint")).where(F.col("rank") <= n)
 
 
-def with_seconds(df: DataFrame, col: str = "total_length", name: str = "total") -> DataFrame:
-    return df.withColumn(name, travel_time(F.col(col)))
+def with_seconds(df: DataFrame, pace: config.Pace = config.USUAL_PACE) -> DataFrame:
+    """Add ``total`` in seconds to summed lengths."""
+    return df.withColumn("total", travel_time(F.col("total_length"), *pace))

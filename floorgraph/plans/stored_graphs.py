@@ -4,6 +4,7 @@ Each public function takes a Spark session and the folder holding the
 ``graph_rooms`` and ``graph_links`` tables (and ``room_occupancy`` where
 needed) and returns a DataFrame.  Jobs that persist a table take an optional
 output folder; without one they write under the session's checkpoint folder.
+Jobs that return walking times take the ``pace`` to reckon with.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floorgraph import config
+from floorgraph.config import USUAL_PACE, Pace
 from floorgraph.functions.calibration import integer_travel_time, travel_time
 from floorgraph.functions.geometry import path_length
 from floorgraph.operators import components as comp_ops
@@ -247,46 +249,46 @@ def biconnectivity(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- distances
 
-def shortest_path_distances(spark: SparkSession, folder: str) -> DataFrame:
+def shortest_path_distances(spark: SparkSession, folder: str, pace: Pace = USUAL_PACE) -> DataFrame:
     """All reachable ordered pairs of every graph with exact length and time."""
     g = StoredGraphs(spark, folder)
     prepared = (g.labelled.withColumn("is_source", F.lit(True)).withColumn("is_target", F.lit(True))
                 .withColumn("weight", F.lit(1).cast("long")))
     pairs = paths.run_from_sources(prepared, g.numbered, "pairs")
-    return _pairs_out(pairs, g.nodes)
+    return _pairs_out(pairs, g.nodes, pace)
 
 
-def _pairs_out(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _pairs_out(pairs: DataFrame, nodes: DataFrame, pace: Pace) -> DataFrame:
     return (pairs.join(_xy(nodes, "source", "sx", "sy"), ["graph_id", "source"])
             .join(_xy(nodes, "node", "tx", "ty"), ["graph_id", "node"])
             .select("graph_id", "sx", "sy", "tx", "ty", F.col("length").cast("bigint"),
-                    travel_time(F.col("length")).alias("time")))
+                    travel_time(F.col("length"), *pace).alias("time")))
 
 
-def directed_shortest_paths(spark: SparkSession, folder: str) -> DataFrame:
+def directed_shortest_paths(spark: SparkSession, folder: str, pace: Pace = USUAL_PACE) -> DataFrame:
     """Shortest times when every stored link is one-way from its first to its last point."""
     g = StoredGraphs(spark, folder)
     arcs = graph_ops.directed_arcs(g.nodes, g.links)
     prepared = (g.labelled.withColumn("is_source", F.lit(True)).withColumn("is_target", F.lit(True))
                 .withColumn("weight", F.lit(1).cast("long")))
     pairs = paths.run_from_sources(prepared, arcs, "pairs", directed=True)
-    return _pairs_out(pairs, g.nodes)
+    return _pairs_out(pairs, g.nodes, pace)
 
 
-def total_travel_times(spark: SparkSession, folder: str, sources: str = "all") -> DataFrame:
+def total_travel_times(spark: SparkSession, folder: str, sources: str = "all", pace: Pace = USUAL_PACE) -> DataFrame:
     """Per node, the summed time from all chosen sources that reach it ('all' or 'rooms')."""
     g = StoredGraphs(spark, folder)
     t = siting.node_totals(g.labelled, g.numbered, sources=sources)
-    return siting.with_seconds(t).select("graph_id", "x", "y", "is_room", "total", "reached")
+    return siting.with_seconds(t, pace).select("graph_id", "x", "y", "is_room", "total", "reached")
 
 
-def reach_within_cutoff(spark: SparkSession, folder: str, cutoff: float = 60.0) -> DataFrame:
+def reach_within_cutoff(spark: SparkSession, folder: str, cutoff: float = 60.0, pace: Pace = USUAL_PACE) -> DataFrame:
     """Per node, the number of rooms within ``cutoff`` seconds of walking."""
     g = StoredGraphs(spark, folder)
     # Distances are symmetric, so running from the rooms counts rooms within reach of every node.
     prepared = (g.labelled.withColumn("is_source", F.col("is_room")).withColumn("is_target", F.lit(True))
                 .withColumn("weight", F.lit(1).cast("long")))
-    within = paths.run_from_sources(prepared, g.numbered, "within", cutoff=cutoff)
+    within = paths.run_from_sources(prepared, g.numbered, "within", cutoff=cutoff, seconds=pace.seconds, units=pace.units)
     return (g.nodes.join(within.withColumnRenamed("node", "node_id"), ["graph_id", "node_id"], "left")
             .select("graph_id", "x", "y", F.coalesce("within", F.lit(0)).cast("bigint").alias("rooms_within")))
 
@@ -299,35 +301,35 @@ def _variant_totals(g: StoredGraphs, variant: str) -> DataFrame:
     return siting.node_totals(g.labelled, g.numbered, sources=sources, targets_rooms=targets_rooms)
 
 
-def _site(g: StoredGraphs, variant: str, with_room_flag: bool = False) -> DataFrame:
-    cands = siting.candidates(_variant_totals(g, variant), variant)
+def _site(g: StoredGraphs, variant: str, pace: Pace = USUAL_PACE, with_room_flag: bool = False) -> DataFrame:
+    cands = siting.candidates(_variant_totals(g, variant), variant, pace)
     best = siting.best_site(cands, extra=("is_room",) if with_room_flag else ())
-    return siting.with_seconds(best)
+    return siting.with_seconds(best, pace)
 
 
-def site_room_to_room(spark: SparkSession, folder: str) -> DataFrame:
+def site_room_to_room(spark: SparkSession, folder: str, pace: Pace = USUAL_PACE) -> DataFrame:
     """Per graph, the room with the least summed walking time from all rooms."""
-    return _site(StoredGraphs(spark, folder), "room_to_room").select("graph_id", "x", "y", "total", "reached")
+    return _site(StoredGraphs(spark, folder), "room_to_room", pace).select("graph_id", "x", "y", "total", "reached")
 
 
-def site_all_to_room(spark: SparkSession, folder: str) -> DataFrame:
+def site_all_to_room(spark: SparkSession, folder: str, pace: Pace = USUAL_PACE) -> DataFrame:
     """Per graph, the room with the least summed walking time from every node."""
-    return _site(StoredGraphs(spark, folder), "all_to_room").select("graph_id", "x", "y", "total", "reached")
+    return _site(StoredGraphs(spark, folder), "all_to_room", pace).select("graph_id", "x", "y", "total", "reached")
 
 
-def site_all_to_all(spark: SparkSession, folder: str) -> DataFrame:
+def site_all_to_all(spark: SparkSession, folder: str, pace: Pace = USUAL_PACE) -> DataFrame:
     """Per graph, the 1-median: the node with the least summed time from every node (total > 1 s)."""
-    s = _site(StoredGraphs(spark, folder), "all_to_all", with_room_flag=True)
+    s = _site(StoredGraphs(spark, folder), "all_to_all", pace, with_room_flag=True)
     return s.select("graph_id", "x", "y", "is_room", "total", "reached")
 
 
-def ranked_candidate_sites(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+def ranked_candidate_sites(spark: SparkSession, folder: str, n: int = 3, pace: Pace = USUAL_PACE) -> DataFrame:
     """The ``n`` best candidates per graph and siting variant, ranked from 1."""
     g = StoredGraphs(spark, folder)
     parts = []
     for variant in siting.VARIANTS:
-        cands = siting.candidates(_variant_totals(g, variant), variant)
-        ranked = siting.with_seconds(siting.ranked_sites(cands, n))
+        cands = siting.candidates(_variant_totals(g, variant), variant, pace)
+        ranked = siting.with_seconds(siting.ranked_sites(cands, n), pace)
         parts.append(ranked.select("graph_id", F.lit(variant).alias("variant"), "rank", "x", "y", "total"))
     out = parts[0]
     for p in parts[1:]:
@@ -335,14 +337,14 @@ def ranked_candidate_sites(spark: SparkSession, folder: str, n: int = 3) -> Data
     return out
 
 
-def cleaned_site_room_to_room(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def cleaned_site_room_to_room(spark: SparkSession, folder: str, out_dir: str | None = None, pace: Pace = USUAL_PACE) -> DataFrame:
     """Drop islands from each graph, then pick the room quickest to reach from all rooms."""
     g = StoredGraphs(spark, folder).main
-    best = _site(g, "room_to_room").select("graph_id", "x", "y", "total", "reached")
+    best = _site(g, "room_to_room", pace).select("graph_id", "x", "y", "total", "reached")
     return _write(best, spark, out_dir, "cleaned-sites")
 
 
-def site_response_times(spark: SparkSession, folder: str) -> DataFrame:
+def site_response_times(spark: SparkSession, folder: str, pace: Pace = USUAL_PACE) -> DataFrame:
     """Walking time from each graph's room-to-room site to every room, ranked slowest first."""
     g = StoredGraphs(spark, folder)
     site = _site(g, "room_to_room").select("graph_id", "x", "y")
@@ -356,12 +358,12 @@ def site_response_times(spark: SparkSession, folder: str) -> DataFrame:
     rooms = g.nodes.where("is_room").join(site_ids, "graph_id")
     out = rooms.join(pairs.select("graph_id", F.col("node").alias("node_id"), "length"),
                      ["graph_id", "node_id"], "left")
-    out = out.withColumn("time", travel_time(F.col("length")))
+    out = out.withColumn("time", travel_time(F.col("length"), *pace))
     w = Window.partitionBy("graph_id").orderBy(F.col("length").desc_nulls_last(), "x", "y")
     return out.select("graph_id", "x", "y", "time", F.row_number().over(w).cast("bigint").alias("rank"))
 
 
-def occupancy_weighted_site(spark: SparkSession, folder: str) -> DataFrame:
+def occupancy_weighted_site(spark: SparkSession, folder: str, pace: Pace = USUAL_PACE) -> DataFrame:
     """Per graph, the room minimising walking time weighted by its current headcount."""
     g = StoredGraphs(spark, folder)
     occ = current_occupancy(table(spark, folder, "room_occupancy"), g.rooms)
@@ -375,7 +377,7 @@ def occupancy_weighted_site(spark: SparkSession, folder: str) -> DataFrame:
     totals = siting.node_totals(labelled, g.numbered, sources="rooms", weight_col="occupants",
                                 targets_rooms=True)
     cands = siting.candidates(totals, "room_to_room")
-    return siting.with_seconds(siting.best_site(cands)).select("graph_id", "x", "y", "total")
+    return siting.with_seconds(siting.best_site(cands), pace).select("graph_id", "x", "y", "total")
 
 
 def site_with_link_paces(spark: SparkSession, folder: str,
@@ -440,15 +442,15 @@ def _path_sums(g: StoredGraphs) -> DataFrame:
                                      F.count(F.lit(1)).alias("n"), F.sum("total_length").alias("sum_length"))
 
 
-def _apl(sums: DataFrame) -> DataFrame:
-    apl = travel_time(F.col("sum_length")) / (F.col("n") * (F.col("n") - 1))
+def _apl(sums: DataFrame, pace: Pace) -> DataFrame:
+    apl = travel_time(F.col("sum_length"), *pace) / (F.col("n") * (F.col("n") - 1))
     return sums.select("graph_id", F.col("components").cast("bigint"),
                        F.when((F.col("components") == 1) & (F.col("n") > 1), apl).alias("average_path_length"))
 
 
-def average_path_length(spark: SparkSession, folder: str) -> DataFrame:
+def average_path_length(spark: SparkSession, folder: str, pace: Pace = USUAL_PACE) -> DataFrame:
     """Mean shortest walking time between distinct nodes of every connected graph."""
-    return _apl(_path_sums(StoredGraphs(spark, folder)))
+    return _apl(_path_sums(StoredGraphs(spark, folder)), pace)
 
 
 def betweenness_centrality(spark: SparkSession, folder: str) -> DataFrame:
@@ -479,25 +481,25 @@ def _betweenness(g: StoredGraphs, prepared: DataFrame, scale, edges: DataFrame |
     return out.select("graph_id", "x", "y", value.alias("value"))
 
 
-def _report(g: StoredGraphs) -> DataFrame:
+def _report(g: StoredGraphs, pace: Pace) -> DataFrame:
     c = measures.degree_and_density(measures.counts(g.nodes, g.numbered))
-    apl = _apl(_path_sums(g))
+    apl = _apl(_path_sums(g), pace)
     return (c.join(apl, "graph_id").join(_biconnected(g), "graph_id")
             .join(measures.average_clustering(g.nodes, g.numbered), "graph_id")
             .select("graph_id", "components", "nodes", "edges", "average_degree", "density", "biconnected",
                     "average_clustering", "average_path_length"))
 
 
-def walk_graph_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def walk_graph_report(spark: SparkSession, folder: str, out_dir: str | None = None, pace: Pace = USUAL_PACE) -> DataFrame:
     """One row of network measures per stored graph, written as a report table."""
-    return _write(_report(StoredGraphs(spark, folder)), spark, out_dir, "graph-report")
+    return _write(_report(StoredGraphs(spark, folder), pace), spark, out_dir, "graph-report")
 
 
-def cleaned_graph_report(spark: SparkSession, folder: str) -> DataFrame:
+def cleaned_graph_report(spark: SparkSession, folder: str, pace: Pace = USUAL_PACE) -> DataFrame:
     """The report after dropping everything outside each graph's main component."""
     g = StoredGraphs(spark, folder)
     dropped = (g.nodes.groupBy("graph_id").agg(F.count(F.lit(1)).alias("all_nodes")))
-    rep = _report(g.main)
+    rep = _report(g.main, pace)
     return (rep.join(dropped, "graph_id")
             .withColumn("dropped_nodes", (F.col("all_nodes") - F.col("nodes")).cast("bigint")).drop("all_nodes"))
 

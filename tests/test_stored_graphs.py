@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from floorgraph.config import Pace
 from floorgraph.plans import stored_graphs as sg
 
 from tests.brute import INF, by_graph, make_graphs, write_tables
@@ -187,3 +188,13 @@ def test_reach_within_cutoff_grows(spark, case):
             want = sum(1 for r in rooms if seconds(gr.dist[v][r]) <= 0.05)
             assert small[(g, *gr.nodes[v])] == want
             assert large[(g, *gr.nodes[v])] >= want
+
+
+def test_half_the_speed_doubles_times_and_moves_no_site(spark, case):
+    folder, _ = case
+    slow = Pace(seconds=102)
+    for job in (sg.site_room_to_room, sg.site_all_to_room, sg.cleaned_site_room_to_room):
+        usual, slower = ({r.graph_id: r for r in job(spark, folder, **own).collect()} for own in ({}, {"pace": slow}))
+        assert {g: (r.x, r.y, 2 * r.total) for g, r in usual.items()} == {g: (r.x, r.y, r.total) for g, r in slower.items()}
+    near = {(r.graph_id, r.x, r.y): r.rooms_within for r in sg.reach_within_cutoff(spark, folder, 0.1, slow).collect()}
+    assert near == {(r.graph_id, r.x, r.y): r.rooms_within for r in sg.reach_within_cutoff(spark, folder, 0.05).collect()}
