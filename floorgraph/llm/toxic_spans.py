@@ -127,9 +127,12 @@ def _toxic_words(words: list[list[str]], toxic: np.ndarray, odds: float = 8.0, l
     return {w for w, own in vocabulary.items() if marked.intersection(own)}
 
 
-def train_tagger(texts: list[str], toxic: list[int], steps: int = 40, window: int = 200) -> Tagger:
+def train_tagger(texts: list[str], toxic: list[int], rate: float | None = None, steps: int = 40, window: int = 200) -> Tagger:
     """Fit the field on labelled texts; lines are read in windows of ``window`` words.
 
+    ``rate`` is the share of toxic texts among those to be scored, by default
+    that of the examples.
+
     Without examples of both kinds nothing is learned, and all texts score low.
     """
     distinct = dict(zip(texts, toxic, strict=True))
@@ -168,19 +171,21 @@ def train_tagger(texts: list[str], toxic: list[int], steps: int = 40, window: in
     text = np.repeat(np.arange(len(words)), [len(own) for own in words])
     x = _evidence(text, p, len(words))
     a, b = tagger.curve
-    for _ in range(200):  # logistic curve over the examples, both kinds weighing the same
-        q = 1 / (1 + np.exp(-(a + b * x)))
-        error = (toxic - q) * np.where(toxic, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
+    share = toxic.mean()
+    weight = np.ones(len(toxic)) if rate is None else np.where(toxic, rate / share, (1 - rate) / (1 - share))
+    for _ in range(2000):  # logistic curve over the examples, weighted to the wanted rate
+        error = weight * (toxic - 1 / (1 + np.exp(-(a + b * x))))
         a, b = a + error.mean(), b + (error * x).mean()
     tagger.curve = float(a), float(max(b, 0.1))
     return tagger
 
 
-def examples(docs: DataFrame, labels: DataFrame, most: int = 3000) -> tuple[list[str], list[int]]:
+def examples(docs: DataFrame, labels: DataFrame, most: int = 3000) -> tuple[list[str], list[int], float]:
     """At most ``most`` labelled texts, half of them toxic if there are enough, chosen by a hash of the id.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``
-    (0 or 1; others are ignored).
+    (0 or 1; others are ignored).  Also returns the share of toxic ones among
+    all labels.
     """
     chosen = None
     for value in (0, 1):
@@ -189,7 +194,8 @@ def examples(docs: DataFrame, labels: DataFrame, most: int = 3000) -> tuple[list
     rows = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
             .select("doc_id", "text", "toxic").collect())
     rows.sort(key=lambda r: (r.doc_id, r.text))
-    return [r.text for r in rows], [r.toxic for r in rows]
+    rate = labels.where("toxic in (0, 1)").agg(F.avg("toxic")).first()[0] or 0.0
+    return [r.text for r in rows], [r.toxic for r in rows], rate
 
 
 def toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:

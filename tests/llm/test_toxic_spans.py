@@ -63,4 +63,4 @@ def test_odd_rows_and_missing_labels(spark):
         assert all(r.toxicity < 0.5 for r in got if r.doc_id != 3)
     assert toxicity(df.limit(0), Tagger()).collect() == []
     labels = spark.createDataFrame([(1, 1), (2, 0), (3, 1), (4, None), (9, 1)], "doc_id long, toxic int")
-    assert examples(df, labels) == (["", "İstanbul zorgwit"], [0, 1])
+    assert examples(df, labels) == (["", "İstanbul zorgwit"], [0, 1], 0.75)
