@@ -8,6 +8,7 @@ integers, so sums and tie tests are exact.
 from __future__ import annotations
 
 import heapq
+import math
 
 import numpy as np
 
@@ -25,8 +26,8 @@ def adjacency(n: int, src: np.ndarray, dst: np.ndarray, length: np.ndarray,
     return adj
 
 
-def dijkstra(adj: list, source: int) -> dict:
-    """Least summed length from ``source`` to every node it reaches.
+def dijkstra(adj: list, source: int, limit: float = math.inf) -> dict:
+    """Least summed length from ``source`` to every node it reaches within ``limit``.
 
     Lazy deletion: a popped entry longer than the node's best is stale.
     """
@@ -41,7 +42,7 @@ def dijkstra(adj: list, source: int) -> dict:
         for v, w in adj[u]:
             nd = d + w
             old = get(v)
-            if old is None or nd < old:
+            if nd <= limit and (old is None or nd < old):
                 dist[v] = nd
                 push(heap, (nd, v))
     return dist

@@ -14,6 +14,8 @@ min-aggregates, checkpointed each round) instead.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -70,7 +72,8 @@ def _kernel(mode: str, directed: bool, cutoff: float | None, seconds: int, units
                 for v, d in route_shares(adj, s_local, level).items():
                     acc_total[v] += d
                 continue
-            dist = dijkstra(adj, s_local)
+            # one unit more than the cutoff allows; the exact test follows
+            dist = dijkstra(adj, s_local, cutoff * units / seconds + 1 if mode == "within" else math.inf)
             if mode == "pairs":
                 for v, d in dist.items():
                     if is_target is None or is_target[v]:

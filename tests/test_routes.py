@@ -75,4 +75,6 @@ def test_distances_spread_over_the_cluster(spark, tmp_path, mode):
 
 
 def test_dijkstra_takes_the_shorter_way_round():
-    assert dijkstra([[(1, 5), (2, 1)], [(0, 5), (2, 1)], [(0, 1), (1, 1)]], 0) == {0: 0, 1: 2, 2: 1}
+    links = [[(1, 5), (2, 1)], [(0, 5), (2, 1)], [(0, 1), (1, 1)]]
+    assert dijkstra(links, 0) == {0: 0, 1: 2, 2: 1}
+    assert dijkstra(links, 0, limit=1) == {0: 0, 2: 1}
