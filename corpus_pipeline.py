@@ -23,7 +23,7 @@ def _with_new_text(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     kind = docs.schema["n_chars"].dataType
-    return docs.select(*[F.length("text").cast(kind).alias(c) if c == "n_chars" else F.col(f"`{c}`") for c in docs.columns])
+    return docs.select(*[F.coalesce(F.length("text").cast(kind), "n_chars").alias(c) if c == "n_chars" else F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
