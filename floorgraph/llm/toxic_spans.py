@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 import zlib
 from collections import Counter
 from dataclasses import dataclass, field
@@ -26,7 +27,7 @@ from pyspark.sql import types as T
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 6, 8)  # bytes
 FEATURES = 1 << 18
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 
 
 def features(word: str) -> list[int]:
@@ -140,7 +141,7 @@ def train_tagger(texts: list[str], toxic: list[int], rate: float | None = None,
     tagger = Tagger()
     if not len(toxic) or toxic.all() or not toxic.any():
         return tagger
-    words = [WORD.findall(t.lower()) for t in texts]
+    words = [list(map(sys.intern, WORD.findall(t.lower()))) for t in texts]  # each word is held once
     marked = _toxic_words(words, toxic)
     vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for own in words for w in own))}
     of_word = [features(w) for w in vocabulary]
@@ -180,7 +181,7 @@ def train_tagger(texts: list[str], toxic: list[int], rate: float | None = None,
     return tagger
 
 
-def examples(docs: DataFrame, labels: DataFrame, most: int = 3000) -> tuple[list[str], list[int], float]:
+def examples(docs: DataFrame, labels: DataFrame, most: int = 2000) -> tuple[list[str], list[int], float]:
     """At most ``most`` labelled texts, half of them toxic if there are enough, chosen by a hash of the id.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``
