@@ -21,8 +21,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from floorgraph.llm.shingles import mix, shingle_sets
 from floorgraph.llm.star_components import components
@@ -33,7 +35,7 @@ BLOCK_MEMBERS = 4096
 
 @dataclass(frozen=True)
 class Banding:
-    """How texts are compared: shingle length, least similarity and bands.
+    """How texts are compared: shingle length, least similarity, bands, and the fewest words that count.
 
     A pair at the least similarity s misses all buckets with probability
     (1 - s^rows)^bands: under 0.00002 for the defaults.
@@ -43,6 +45,7 @@ class Banding:
     percent: int = 80
     rows: int = 6
     bands: int = 36
+    least_words: int = 1
 
     @property
     def likely(self) -> float:
@@ -59,9 +62,9 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def signatures(texts: DataFrame, banding: Banding) -> DataFrame:
-    """``id``, set size, a digest of the set, band keys and one byte of every minimum.
+    """Put in place of ``text``: set size, a digest of the set, band keys and one byte of every minimum.
 
-    A text without words has size 0 and no digest, bands or minima.
+    A text of too few words has size 0 and no digest, bands or minima.
     """
     n = banding.rows * banding.bands
     seeds = mix(np.arange(1, 2 * n + 1, dtype=np.uint64)).astype(np.uint32)
@@ -69,30 +72,32 @@ def signatures(texts: DataFrame, banding: Banding) -> DataFrame:
 
     def sign(batches):
         for batch in batches:
-            out: dict[str, list] = {"n_shingles": [], "set_key": [], "bands": [], "minima": []}
-            for shingles in shingle_sets(batch["text"], banding.words):
-                out["n_shingles"].append(len(shingles))
+            size, digest = np.zeros(len(batch), np.int64), [None] * len(batch)
+            least = np.full((len(batch), n), 2**32 - 1, np.uint32)
+            for i, shingles in enumerate(shingle_sets(batch["text"], banding.words, banding.least_words)):
                 if not len(shingles):
-                    for name in ("set_key", "bands", "minima"):
-                        out[name].append(None)
                     continue
+                size[i], digest[i] = len(shingles), hashlib.md5(shingles.tobytes()).digest()
                 short = (shingles >> np.uint64(32)).astype(np.uint32)
-                least = np.full(n, 2**32 - 1, np.uint32)
                 for at in range(0, len(short), 1024):
-                    np.minimum(least, (short[at:at + 1024] * factor + shift).min(axis=1), out=least)
-                keys = np.arange(banding.bands, dtype=np.uint64)
-                for row in least.reshape(banding.bands, banding.rows).T:
-                    keys = mix(keys * np.uint64(31) + row)
-                out["set_key"].append(hashlib.md5(shingles.tobytes()).digest())
-                out["bands"].append(keys.view(np.int64))
-                out["minima"].append((least >> np.uint32(7)).astype(np.uint8).tobytes())
-            yield pa.record_batch({"id": batch["id"]} | {
-                name: pa.array(out[name], kind) for name, kind in (
-                    ("n_shingles", pa.int64()), ("set_key", pa.binary()), ("bands", pa.list_(pa.int64())),
-                    ("minima", pa.binary()))})
-
-    return texts.select("id", "text").mapInArrow(
-        sign, "id long, n_shingles long, set_key binary, bands array<long>, minima binary")
+                    np.minimum(least[i], (short[at:at + 1024] * factor + shift).min(axis=1), out=least[i])
+            keys = np.tile(np.arange(banding.bands, dtype=np.uint64), (len(batch), 1))
+            for row in np.moveaxis(least.reshape(len(batch), banding.bands, banding.rows), 2, 0):
+                keys = mix(keys * np.uint64(31) + row)
+            empty = pa.array(size == 0)
+            nothing = pa.scalar(None)
+            bands = pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), banding.bands).cast(pa.list_(pa.int64()))
+            minima = pa.FixedSizeBinaryArray.from_buffers(
+                pa.binary(n), len(batch), [None, pa.py_buffer((least >> np.uint32(7)).astype(np.uint8).tobytes())]).cast(pa.binary())
+            yield pa.record_batch({c: batch[c] for c in batch.schema.names if c != "text"} | {
+                "n_shingles": pa.array(size), "set_key": pa.array(digest, pa.binary()),
+                "bands": pa.compute.if_else(empty, nothing.cast(bands.type), bands),
+                "minima": pa.compute.if_else(empty, nothing.cast(pa.binary()), minima)})
+
+    kept = [f for f in texts.schema if f.name != "text"]
+    return texts.mapInArrow(sign, T.StructType(kept + [
+        T.StructField("n_shingles", T.LongType()), T.StructField("set_key", T.BinaryType()),
+        T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("minima", T.BinaryType())]))
 
 
 def _agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -165,17 +170,18 @@ def _across_components(members: DataFrame, banding: Banding) -> DataFrame:
             .groupBy("bucket", "low", "high").applyInArrow(compare, "u long, v long"))
 
 
-def near_duplicates(texts: DataFrame, banding: Banding = Banding()) -> DataFrame:
+def near_duplicates(texts: DataFrame, banding: Banding = Banding(), carry: tuple[str, ...] = ()) -> DataFrame:
     """Group the texts that chains of near-equal shingle sets connect.
 
     ``texts`` has ``id`` (long) and ``text``; other columns are ignored.
-    Returns one row per input row: ``id``, ``n_shingles`` (size of the set)
-    and ``component``, the smallest id reachable, itself included.  Null texts
-    and texts without words have an empty set and are linked with nothing.
+    Returns one row per input row: ``id``, ``n_shingles`` (size of the set),
+    ``component``, the smallest id reachable, itself included, and the columns
+    that ``carry`` names.  Null texts and texts of too few words have an empty
+    set and are linked with nothing.
     Rows with a null id have a null component.  Rows that share an id count as
     one text that resembles whatever any of them resembles.
     """
-    texts = texts.select(F.col("id").cast("long").alias("id"), "text")
+    texts = texts.select(F.col("id").cast("long").alias("id"), "text", *carry)
     signed = saved(signatures(texts, banding), "signatures")
     known = signed.where("id is not null and set_key is not null")
     classes = known.groupBy("set_key").agg(F.min("id").alias("first"))
@@ -189,11 +195,11 @@ def near_duplicates(texts: DataFrame, banding: Banding = Banding()) -> DataFrame
     members = saved(in_bucket.join(shared.select("bucket", "hub", "n"), "bucket"), "buckets")
 
     wanted = members.select("id").distinct()
-    found = texts.join(wanted, "id")
+    found = texts.select("id", "text").join(wanted, "id")
 
     def sets_of(batches):
         for batch in batches:
-            shingles = list(shingle_sets(batch["text"], banding.words))
+            shingles = list(shingle_sets(batch["text"], banding.words, banding.least_words))
             yield pa.record_batch({"id": batch["id"], "shingles": pa.array(
                 [s.view(np.int64) for s in shingles], pa.list_(pa.int64()))})
 
@@ -215,5 +221,5 @@ def near_duplicates(texts: DataFrame, banding: Banding = Banding()) -> DataFrame
     of_set = classes.join(part, classes["first"] == part["node"], "left").select(
         "set_key", F.coalesce("component", "first").alias("component"))
     # the smallest id of a row's own set may still differ where an id has several texts
-    return signed.select("id", "n_shingles", "set_key").join(of_set, "set_key", "left").select(
-        "id", "n_shingles", F.coalesce("component", "id").alias("component"))
+    return signed.select("id", "n_shingles", "set_key", *carry).join(of_set, "set_key", "left").select(
+        "id", "n_shingles", F.coalesce("component", "id").alias("component"), *carry)

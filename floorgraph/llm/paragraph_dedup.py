@@ -13,32 +13,32 @@ from pyspark.sql import functions as F
 
 from floorgraph.llm.near_duplicates import Banding, near_duplicates, saved
 
-#: A pair at similarity 0.8 shares no band once in 1,800 cases; short bands suit texts that have little in common by chance.
-PARAGRAPHS = Banding(words=5, percent=80, rows=4, bands=14)
-WORD = r"[^\x20\x09-\x0D]+"
+#: A pair at similarity 0.8 shares no band once in 2,700 cases; short bands suit texts that have little in common by chance.
+PARAGRAPHS = Banding(words=5, percent=80, rows=3, bands=11, least_words=20)
 
 
-def repeated_paragraphs(docs: DataFrame, least_words: int = 20, banding: Banding = PARAGRAPHS) -> DataFrame:
+def repeated_paragraphs(docs: DataFrame, banding: Banding = PARAGRAPHS) -> DataFrame:
     """Paragraphs to remove, each with the first document that has one like it.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Returns
     ``doc_id``, ``text_hash`` (which tells apart rows that share an id),
-    ``paragraph`` (from 0), ``n_words``, ``first_doc_id`` and ``component``.
-    Shorter paragraphs are left alone, as are null texts, rows without an id
-    and what repeats within one document only.
+    ``paragraph`` (from 0), ``n_shingles`` (its distinct runs of words),
+    ``first_doc_id`` and ``component``.  Paragraphs of fewer than
+    ``banding.least_words`` words are left alone, as are null texts, rows
+    without an id and what repeats within one document only.
     """
     lines = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
         F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
     # a word and the blank after it take two characters at least
-    lines = lines.where(F.length("line") >= 2 * least_words - 1).withColumn("n_words", F.regexp_count("line", F.lit(WORD))).where(
-        F.col("n_words") >= least_words).withColumn("id", F.xxhash64("doc_id", "text_hash", "paragraph"))
-    part = near_duplicates(lines.select("id", F.col("line").alias("text")), banding).select("id", "component").distinct()
-    placed = saved(lines.drop("line").join(part, "id"), "paragraphs")
+    lines = lines.where(F.length("line") >= 2 * banding.least_words - 1).select(
+        F.xxhash64("doc_id", "text_hash", "paragraph").alias("id"), F.col("line").alias("text"), "doc_id", "text_hash", "paragraph")
+    found = near_duplicates(lines, banding, carry=("doc_id", "text_hash", "paragraph"))
+    placed = saved(found.where("n_shingles > 0").drop("id"), "paragraphs")
     first = placed.groupBy("component").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).where(
         "first_doc_id < last")
     return placed.join(first, "component").where("doc_id > first_doc_id").select(
-        "doc_id", "text_hash", "paragraph", "n_words", "first_doc_id", "component")
+        "doc_id", "text_hash", "paragraph", "n_shingles", "first_doc_id", "component").distinct()
 
 
 def without_paragraphs(docs: DataFrame, repeated: DataFrame) -> DataFrame:

@@ -58,11 +58,11 @@ def word_hashes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mix(words + (stop - start).astype(np.uint64)), np.searchsorted(start, offsets)
 
 
-def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+def shingle_sets(texts: pa.Array, size: int, least_words: int = 1) -> Iterator[np.ndarray]:
     """For each text the sorted distinct hashes of its runs of ``size`` words.
 
     A text of fewer words has its whole word sequence as its only shingle; a
-    null text or one without words has none.
+    null text or one of fewer than ``least_words`` words has none.
     """
     lengths = texts.cast(pa.large_string()).fill_null("")
     sizes = np.diff(np.frombuffer(lengths.buffers()[1], np.int64)[lengths.offset:lengths.offset + len(lengths) + 1])
@@ -75,10 +75,10 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             runs[:len(words) - i] += words[i:] * np.uint64(pow(INVERSE, 2 * i + 1, 2**64))
         runs = mix(runs)
         for x, y in zip(begin[:-1].tolist(), begin[1:].tolist(), strict=True):
-            if y - x >= size:
+            if y - x < max(1, least_words):
+                yield runs[:0]
+            elif y - x >= size:
                 yield np.unique(runs[x:y - size + 1])
-            elif y > x:
+            else:
                 own = sum(int(w) * pow(INVERSE, 2 * i + 1, 2**64) for i, w in enumerate(words[x:y])) + y - x
                 yield mix(np.array([own % 2**64], np.uint64))
-            else:
-                yield runs[:0]
