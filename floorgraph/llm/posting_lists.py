@@ -5,7 +5,8 @@ lists get about as many vectors.  A vector near the border of several lists is
 kept in each of them.  The centroids stay in memory with links to their
 neighbours, and a best-first walk along these links finds the lists of a vector
 or a query.  A query reads only lists whose centroid is not much farther than
-the nearest one.
+the nearest one.  How many that must be depends on the vectors and on the size
+of the table, so it follows from the true neighbours of some queries.
 """
 
 from __future__ import annotations
@@ -64,6 +65,10 @@ class CentroidGraph:
         """For each unit vector, about the ``width`` nearest lists with their distances, nearest first."""
         width = min(width, len(self.centroids))
         rows = np.arange(len(x))[:, None]
+        if width * self.links.shape[1] >= len(self.centroids):  # a walk would meet nearly all centroids
+            near = x @ self.centroids.T
+            lists = np.argsort(-near, axis=1, kind="stable")[:, :width]
+            return lists, np.sqrt(np.maximum(0, 2 - 2 * near[rows, lists]))
         start = np.linspace(0, len(self.centroids) - 1, width).astype(np.int64)
         lists, near = np.tile(start, (len(x), 1)), x @ self.centroids[start].T
         open_ = np.ones(lists.shape, bool)
@@ -82,6 +87,11 @@ class CentroidGraph:
         return lists, np.sqrt(np.maximum(0, 2 - 2 * near))
 
 
+def _within(far: np.ndarray, ratio: float) -> np.ndarray:
+    """Which distances, sorted in each row, are at most ``ratio`` times the first."""
+    return far <= ratio * np.maximum(far[:, :1], 1e-9) + 1e-9
+
+
 def _in_lists(rows: DataFrame, graph: CentroidGraph, ratio: float, most: int) -> DataFrame:
     """One row per vector and list whose centroid is at most ``ratio`` times as far as the nearest."""
     def assign(batches):
@@ -89,7 +99,7 @@ def _in_lists(rows: DataFrame, graph: CentroidGraph, ratio: float, most: int) ->
             for at in range(0, len(whole), 2000):
                 batch = whole.slice(at, 2000)
                 lists, far = graph.nearest(_unit(matrix(batch["vector"])), most)
-                row, place = np.nonzero(far <= ratio * far[:, :1] + 1e-9)
+                row, place = np.nonzero(_within(far, ratio))
                 yield batch.take(pa.array(row)).append_column("list", pa.array(lists[row, place]))
 
     return rows.mapInArrow(assign, "id long, vector array<double>, list long")
@@ -111,9 +121,45 @@ def _best_pairs(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.nda
     return pa.table({"query_id": query, "vec_id": vec, "score": score})
 
 
+def _true_neighbours(rows: DataFrame, tried: pa.Table, k: int) -> pa.Table:
+    """The ``k`` nearest of all rows for each of a few queries: ``query_id`` and the neighbour's ``vector``."""
+    query_ids, q = tried["id"].to_numpy(), matrix(tried["vector"])
+
+    def compare(batches):
+        for batch in batches:
+            if len(batch):
+                yield from _best_pairs(batch["id"].to_numpy(), matrix(batch["vector"]), query_ids, q, k).to_batches()
+
+    best = ranked(rows.mapInArrow(compare, "query_id long, vec_id long, score double"), k)
+    return rows.join(F.broadcast(best), F.col("id") == F.col("vec_id")).select("query_id", "vector").toArrow()
+
+
+def _lists_to_read(graph: CentroidGraph, tried: pa.Table, neighbours: pa.Table, recall: float, border: float, replicas: int,
+                   probes: int, reach: float) -> tuple[int, float]:
+    """Raise ``probes`` and ``reach`` until the lists read hold the share ``recall`` of the neighbours."""
+    if not len(neighbours):
+        return probes, reach
+    kept_in, far = graph.nearest(_unit(matrix(neighbours["vector"])), replicas)
+    kept_in = np.where(_within(far, border), kept_in, -1)
+    ids, first = np.unique(tried["id"].to_numpy(), return_index=True)
+    asking = first[np.searchsorted(ids, neighbours["query_id"].to_numpy())]
+    q = _unit(matrix(tried["vector"]))
+    while True:
+        lists, far = graph.nearest(q, probes)
+        holds = np.zeros((len(asking), lists.shape[1]), bool)
+        for own in kept_in.T:
+            holds |= lists[asking] == own[:, None]
+        if (holds & _within(far, reach)[asking]).any(axis=1).mean() >= recall:
+            return probes, reach
+        if holds.any(axis=1).mean() < recall:
+            probes += probes // 4 + 1
+        else:
+            reach = reach * 1.05 if reach < 100 else np.inf
+
+
 def nearest_by_cosine(vectors: DataFrame, queries: DataFrame, k: int = 5, list_rows: int = 512, most_lists: int = 8192,
                       sample: int = 20_000, replicas: int = 4, border: float = 1.1, probes: int = 48,
-                      reach: float = 1.35) -> DataFrame:
+                      reach: float = 1.35, recall: float = 0.95, trials: int = 256) -> DataFrame:
     """About the ``k`` nearest vectors of each query: ``query_id``, ``rank``, ``vec_id``, ``score`` (the cosine).
 
     Both tables have ``vec_id`` and ``embedding``; a query isn't its own
@@ -124,7 +170,9 @@ def nearest_by_cosine(vectors: DataFrame, queries: DataFrame, k: int = 5, list_r
     ``most_lists`` of them; they are fitted on about ``sample`` vectors.  A
     vector is kept in up to ``replicas`` lists within ``border`` times its
     nearest distance, and a query reads up to ``probes`` lists within
-    ``reach`` times its own.
+    ``reach`` times its own.  Both are raised as far as it takes to find the
+    share ``recall`` of the true neighbours of ``trials`` queries, which are
+    compared with all vectors.
     """
     def not_zero(rows: DataFrame) -> DataFrame:
         return rows.where(F.exists("vector", lambda x: x != 0))
@@ -141,6 +189,9 @@ def nearest_by_cosine(vectors: DataFrame, queries: DataFrame, k: int = 5, list_r
     graph = CentroidGraph.fit(matrix(chosen), lists)
 
     placed = saved(_in_lists(rows, graph, border, replicas), "posting-lists")
+    tried = asked.orderBy(F.xxhash64("id", F.lit("trial")), "id").limit(trials).toArrow()
+    if lists > 1 and len(tried):
+        probes, reach = _lists_to_read(graph, tried, _true_neighbours(rows, tried, k), recall, border, replicas, probes, reach)
     asking = _in_lists(asked, graph, reach, probes)
     # long lists and many queries of one list are dealt into blocks
     sizes = placed.groupBy("list").count().select("list", F.ceil(F.col("count") / BLOCK_ROWS).alias("blocks"))

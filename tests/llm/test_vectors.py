@@ -66,6 +66,18 @@ def test_recall_of_posting_lists(spark):
     assert hits >= 0.9 * 5 * len(want)
 
 
+def test_recall_with_many_lists_and_no_clusters(spark):
+    x = np.random.default_rng(1).normal(size=(2000, 24))
+    df = spark.createDataFrame([(i, v, 0, "") for i, v in enumerate(x.tolist())], SCHEMA)
+    got = collected(nearest_by_cosine(df, df.where("vec_id % 50 = 0"), list_rows=32, probes=4))
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = u[::50] @ u.T
+    near[np.arange(len(near)), np.arange(0, len(x), 50)] = -2
+    want = np.argsort(-near, axis=1)[:, :5]
+    hits = sum(len({i for i, _ in got[50 * q]} & set(own)) for q, own in enumerate(want.tolist()))
+    assert hits >= 0.9 * want.size
+
+
 def test_few_and_huge_vectors(spark):
     few = spark.createDataFrame([(0, [1e30, 1.0], 0, ""), (1, [-1e30, 2.0], 0, ""), (2, [0.5, 0.5], 0, "")], SCHEMA)
     # scores that are cut to the range of a long are equal, and equal ones go by id
