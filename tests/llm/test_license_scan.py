@@ -46,6 +46,19 @@ def test_notices_against_every_template(spark):
     assert license_notices(df.limit(0)).collect() == []
 
 
+def test_notices_inside_longer_passages(spark):
+    mit, warranty = TEMPLATES["MIT"][:2]
+    header = "\n".join(["/*", " * Copyright (c) 2024 Acme", " *", *(f" * {x}" for x in mit.split("\n")), " *",
+                        " * The above copyright notice shall be included in all copies.", " *", *(f" * {x}" for x in warranty.split("\n")), " */"])
+    # made-up notices
+    line = "(c) 2024 Acme. All rights reserved. Released under the {}. Contact us for details."
+    texts = [header, line.format("MIT License"), line.format("GPL version 3"), "Our permission to use the software is no license."]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, r.license): (r.passage, r.dice) for r in license_notices(df).collect()}
+    assert set(got) == {(0, "MIT"), (1, "MIT"), (2, "GPL-3.0")}
+    assert got[0, "MIT"][1] == 1 and got[1, "MIT"] == ("Released under the MIT License.", 1)
+
+
 def test_no_python_in_the_plan(spark):
     df = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     plan = license_notices(df)._jdf.queryExecution().toString()
