@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from floorgraph.llm.box_trees import largest_products
 from floorgraph.llm.license_scan import license_notices
-from floorgraph.llm.near_duplicates import Banding, near_duplicates
+from floorgraph.llm.near_duplicates import Banding, near_duplicates, saved
 from floorgraph.llm.paragraph_dedup import repeated_paragraphs
 from floorgraph.llm.posting_lists import nearest_by_cosine
+from floorgraph.llm.quality_scores import document_statistics, quality, train_scorer
 from floorgraph.llm.repeated_windows import remove_repeated_strings
 from floorgraph.llm.sequence_packing import packed, token_pieces
 from floorgraph.llm.source_mix import mix_sources
@@ -109,3 +110,12 @@ def token_digests(docs: DataFrame) -> DataFrame:
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's url is allowed, by rule or by the trained filter."""
     return judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; three tenths are enough to keep one."""
+    measured = saved(document_statistics(_table(spark, folder, "documents")), "document-statistics")
+    labels = _table(spark, folder, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
+    return quality(measured, train_scorer(measured, labels)).select(
+        "doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
+        F.col("quality").alias("score"), (F.col("quality") >= 0.3).cast("int").alias("predicted"))
