@@ -7,9 +7,10 @@ a node without a neighbour is hashed alone.
 
 Nodes are kept in pages: a page has 32 neighbouring nodes and the levels above
 them up to their common ancestor, and names the page that its ancestor stands
-in.  A recursive query takes every record from its page to the next one,
-collects the siblings on its way and folds them into the record's digest.  So
-a billion records take six steps, and no task ever holds a whole tree.
+in.  A recursive query climbs from page to page, appends the siblings on the way
+and folds them into the digest of every record.  Records of one page have the
+same siblings above it, so they climb in one row.  A billion records take
+eight steps, and no task ever holds a whole tree.
 """
 
 from __future__ import annotations
@@ -28,25 +29,37 @@ from floorgraph.llm.parts import shuffle_partitions
 PAGE_LEVELS = 5
 PAGE = 1 << PAGE_LEVELS
 
-# One step of the climb.  ``levels`` leaves out a page's uppermost node, which stands in the parent page again.
-_CLIMB = """
-WITH RECURSIVE climb (tree, position, parent, place, folded, proof, subroot, top) AS (
-  SELECT tree, position, parent, parent_place, way.folded, way.proof, subroot, top
-  FROM (SELECT r.tree, r.position, p.parent, p.parent_place, p.subroot, p.top, {way} AS way
-        FROM (SELECT tree, position, page, place, claimed AS folded, X'' AS proof FROM {records}) r
-        JOIN {lowest} p ON p.page = r.page)
+
+def _hashed(data: str) -> str:
+    """SQL: the SHA-256 of digests written one after the other as hexadecimal text."""
+    return f"unhex(sha2(lower(hex({data})), 256))"
+
+
+def _folded(levels: str, place: str, digest: str) -> str:
+    """SQL: what stands above a page if ``digest`` stands at ``place`` of its lowest level."""
+    above = _hashed("CASE WHEN w.place % 2 = 0 THEN concat(w.digest, coalesce(get(level, w.place + 1), X'')) "
+                    "ELSE concat(get(level, w.place - 1), w.digest) END")
+    return (f"aggregate({levels}, named_struct('place', int({place}), 'digest', {digest}), (w, level) -> "
+            f"named_struct('place', int(w.place div 2), 'digest', {above}), w -> w.digest)")
+
+
+def _siblings(levels: str, place: str) -> str:
+    """SQL: the siblings on the way from ``place`` to the top of a page, one after the other."""
+    return (f"aggregate({levels}, named_struct('place', int({place}), 'proof', X''), (w, level) -> named_struct("
+            "'place', int(w.place div 2), 'proof', concat(w.proof, coalesce(get(level, w.place ^ 1), X''))), w -> w.proof)")
+
+
+_CLIMB = f"""
+WITH RECURSIVE climb (start, parent, place, folded, proof, subroot, root) AS (
+  SELECT page, parent, place, transform(members, (m, i) -> {_folded("levels", "i", "coalesce(m.claimed, m.leaf)")}), X'', subroot, top
+  FROM {{lowest}}
   UNION ALL
-  SELECT tree, position, parent, parent_place, way.folded, way.proof, subroot, top
-  FROM (SELECT r.tree, r.position, p.parent, p.parent_place, coalesce(r.subroot, p.subroot) AS subroot, p.top, {way} AS way
-        FROM climb r JOIN {upper} p ON p.page = r.parent)
+  SELECT r.start, p.parent, p.place, transform(r.folded, digest -> {_folded("p.levels", "r.place", "digest")}),
+         concat(r.proof, {_siblings("p.levels", "r.place")}), coalesce(r.subroot, p.subroot), p.top
+  FROM climb r JOIN {{upper}} p ON p.page = r.parent
 )
-SELECT tree, position, folded, proof, subroot, top AS root FROM climb WHERE parent IS NULL
+SELECT start AS page, folded, proof, subroot, root FROM climb WHERE parent IS NULL
 """
-_WAY = """aggregate(p.levels, named_struct('place', r.place, 'folded', r.folded, 'proof', r.proof), (way, level) -> named_struct(
-  'place', way.place div 2,
-  'folded', sha2(CASE WHEN way.place % 2 = 0 THEN concat(way.folded, coalesce(get(level, int(way.place + 1)), ''))
-                      ELSE concat(get(level, int(way.place - 1)), way.folded) END, 256),
-  'proof', concat(way.proof, coalesce(unhex(get(level, int(way.place ^ 1))), X''))))"""
 
 
 def record_digest(*columns: Column) -> Column:
@@ -71,15 +84,17 @@ def _numbered(rows: DataFrame, *order: str) -> DataFrame:
     return lines.join(starts, ["tree", "range"]).withColumn("position", F.col("line") + F.col("shift")).drop("line", "range", "shift")
 
 
-def _page(tree: Column, height: int | Column, block: Column) -> Column:
-    return F.struct(tree.alias("tree"), F.lit(height).cast("int").alias("height"), block.cast("long").alias("block"))
+def _page(tree: Column, height: int, block: Column) -> Column:
+    return F.struct(tree.alias("tree"), F.lit(height).alias("height"), block.cast("long").alias("block"))
 
 
 def _pages(nodes: DataFrame) -> Iterator[DataFrame]:
-    """Pages of all trees from the lowest up, from ``tree, position, size, digest``.
+    """Pages of all trees from the lowest up, from ``tree, position, size, leaf`` and other columns.
 
-    The pages of one height have ``page, size, levels, top, parent`` and the
-    ``parent_place`` of their top; the last page of a tree has no parent yet.
+    The pages of one height have ``page``, ``size`` (nodes of the tree at this
+    height), ``members`` (the rows of ``nodes``), ``levels`` without the
+    uppermost, its node ``top``, the ``parent`` page and the ``place`` there.
+    The last page of a tree has no parent yet.
     """
     height = 0
     most = nodes.agg(F.max("size")).first()[0] or 0
@@ -88,22 +103,22 @@ def _pages(nodes: DataFrame) -> Iterator[DataFrame]:
 
         def higher(levels: Column, _: Column) -> Column:
             last = F.element_at(levels, -1)
-            pairs = F.transform(F.sequence(F.lit(0), F.floor((F.size(last) - 1) / 2).cast("int")), lambda i: F.sha2(
-                F.concat(F.get(last, 2 * i), F.coalesce(F.get(last, 2 * i + 1), F.lit(""))), 256))
+            pairs = F.transform(F.sequence(F.lit(0), F.floor((F.size(last) - 1) / 2).cast("int")), lambda i: F.unhex(F.sha2(
+                F.lower(F.hex(F.concat(F.get(last, 2 * i), F.coalesce(F.get(last, 2 * i + 1), F.lit(b""))))), 256)))
             return F.when(several | (F.size(last) > 1), F.concat(levels, F.array(pairs))).otherwise(levels)
 
-        block = F.shiftright("position", PAGE_LEVELS)
-        runs = nodes.groupBy("tree", block.alias("block"), "size").agg(
-            F.transform(F.sort_array(F.collect_list(F.struct("position", "digest"))), lambda n: n["digest"]).alias("run"))
-        built = runs.withColumn("all", F.aggregate(F.sequence(F.lit(1), F.lit(PAGE_LEVELS)), F.array("run"), higher))
+        member = F.struct("position", *[c for c in nodes.columns if c not in ("tree", "size", "position")])
+        runs = nodes.groupBy("tree", F.shiftright("position", PAGE_LEVELS).alias("block"), "size").agg(
+            F.sort_array(F.collect_list(member)).alias("members"))
+        built = runs.withColumn("all", F.aggregate(F.sequence(F.lit(1), F.lit(PAGE_LEVELS)), F.array(F.col("members.leaf")), higher))
         pages = saved(built.select(
-            _page(F.col("tree"), height, F.col("block")).alias("page"), "size",
+            _page(F.col("tree"), height, F.col("block")).alias("page"), "size", "members",
             F.slice("all", 1, F.size("all") - 1).alias("levels"), F.element_at("all", -1)[0].alias("top"),
             F.when(several, _page(F.col("tree"), height + 1, F.shiftright("block", PAGE_LEVELS))).alias("parent"),
-            F.when(several, F.col("block") % PAGE).alias("parent_place")), "tree-pages")
+            F.when(several, F.col("block") % PAGE).cast("int").alias("place")), "tree-pages")
         yield pages
         nodes = pages.where("parent is not null").select(
-            "page.tree", F.col("page.block").alias("position"), F.ceil(F.col("size") / PAGE).alias("size"), F.col("top").alias("digest"))
+            "page.tree", F.col("page.block").alias("position"), F.ceil(F.col("size") / PAGE).alias("size"), F.col("top").alias("leaf"))
         most, height = (-(-most // PAGE) if most > PAGE else 0), height + 1
 
 
@@ -135,32 +150,36 @@ def verified_records(records: DataFrame) -> DataFrame:
     no rows.
     """
     tree = F.coalesce(F.concat(F.lit("="), F.col("part").cast("string")), F.lit("-"))
-    leaves = _numbered(records.select(tree.alias("tree"), "id", "leaf", "claimed"), "id", "leaf", "claimed")
-    leaves = saved(leaves.withColumn("page", _page(F.col("tree"), 0, F.shiftright("position", PAGE_LEVELS)))
-                   .withColumn("place", F.col("position") % PAGE), "leaves")
-    spark = records.sparkSession
-    grouped = list(_pages(leaves.withColumnRenamed("leaf", "digest")))
-    if not grouped:
-        return leaves.select("id", "leaf", F.lit("").alias("subroot"), F.lit("").alias("root"), F.lit(b"").alias("proof"),
-                             F.lit("").alias("folded_root"), F.lit(True).alias("verified"))
-    tops = [p.where("parent is null").select(F.lit("").alias("tree"), F.col("page.tree").alias("part"), F.col("top").alias("digest"))
+    leaves = _numbered(records.select(tree.alias("tree"), "id", F.unhex("leaf").alias("leaf"),
+                                      F.when(F.col("claimed") != F.col("leaf"), F.unhex("claimed")).alias("claimed")), "id", "leaf", "claimed")
+    grouped = list(_pages(leaves))
+    tops = [p.where("parent is null").select(F.lit("").alias("tree"), F.col("page.tree").alias("part"), F.col("top").alias("leaf"))
             for p in grouped]
-    roots = saved(_numbered(reduce(DataFrame.union, tops), "part"), "group-roots")
-    above = roots.select(F.col("part").alias("name"), _page(F.lit(""), 0, F.shiftright("position", PAGE_LEVELS)).alias("next"),
-                         (F.col("position") % PAGE).alias("next_place"))
+    roots = saved(_numbered(reduce(DataFrame.union, tops), "part"), "group-roots") if tops else None
+    if roots is None:
+        text = F.lit("")
+        return leaves.select("id", text.alias("leaf"), text.alias("subroot"), text.alias("root"), F.lit(b"").alias("proof"),
+                             text.alias("folded_root"), F.lit(True).alias("verified"))
+    above = roots.select(F.col("part").alias("name"), _page(F.lit(""), 0, F.shiftright("position", PAGE_LEVELS)).alias("parent"),
+                         (F.col("position") % PAGE).cast("int").alias("place"))
 
     def joined(pages: DataFrame) -> DataFrame:
         """The last page of every group leads on to the tree of all groups."""
-        last = F.col("parent").isNull()
-        return pages.join(above, last & (F.col("page.tree") == F.col("name")), "left").select(
-            "page", "levels", "top", F.coalesce("parent", "next").alias("parent"),
-            F.coalesce("parent_place", "next_place").alias("parent_place"), F.when(last, F.col("top")).alias("subroot"))
-
-    lowest = saved(joined(grouped[0]), "lowest-pages")
-    of_roots = [p.drop("size").withColumn("subroot", F.lit(None).cast("string")) for p in _pages(roots)]
-    upper = saved(reduce(DataFrame.unionByName, [*map(joined, grouped[1:]), *of_roots]), "upper-pages")
-    with _no_row_limit(spark):
-        climbed = saved(spark.sql(_CLIMB.format(way=_WAY, records="{records}", lowest="{lowest}", upper="{upper}"),
-                                  records=leaves, lowest=lowest, upper=upper), "climbed")
-    return leaves.join(climbed, ["tree", "position"]).select(
-        "id", "leaf", "subroot", "root", "proof", F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))
+        inner = pages.where("parent is not null").withColumn("subroot", F.lit(None).cast("binary"))
+        last = pages.where("parent is null").drop("parent", "place").join(above, F.col("page.tree") == F.col("name"))
+        return inner.unionByName(last.withColumn("subroot", F.col("top")).drop("name")).drop("size")
+
+    lowest = joined(grouped[0])
+    of_roots = [p.drop("size", "members").withColumn("subroot", F.lit(None).cast("binary")) for p in _pages(roots)]
+    upper = saved(reduce(DataFrame.unionByName, [*[joined(p).drop("members") for p in grouped[1:]], *of_roots]), "upper-pages")
+    with _no_row_limit(records.sparkSession):
+        climbed = saved(records.sparkSession.sql(_CLIMB, lowest=lowest, upper=upper), "climbed")
+    each = grouped[0].join(climbed, "page").select("levels", "folded", "proof", "subroot", "root", F.posexplode("members").alias("i", "m"))
+
+    def text(digest: Column | str) -> Column:
+        return F.lower(F.hex(digest))
+
+    return each.select(
+        "m.id", text("m.leaf").alias("leaf"), text("subroot").alias("subroot"), text("root").alias("root"),
+        F.concat(F.expr(_siblings("levels", "i")), "proof").alias("proof"), text(F.get("folded", F.col("i"))).alias("folded_root"),
+        (F.get("folded", F.col("i")) == F.col("root")).alias("verified"))
