@@ -42,10 +42,14 @@ def _cross_terms(ring: Column) -> Column:
     return F.transform(idx, term)
 
 
+def signed_area(ring: Column) -> Column:
+    """Planar area of a closed ring, negative if it runs clockwise."""
+    return F.aggregate(_cross_terms(ring), F.lit(0.0), lambda acc, t: acc + t["c"]) / 2.0
+
+
 def ring_area(ring: Column) -> Column:
     """Absolute planar area of a closed ring."""
-    s = F.aggregate(_cross_terms(ring), F.lit(0.0), lambda acc, t: acc + t["c"])
-    return F.abs(s) / 2.0
+    return F.abs(signed_area(ring))
 
 
 def ring_centroid(ring: Column) -> Column:

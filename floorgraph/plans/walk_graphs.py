@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 from floorgraph.functions.calibration import travel_time
 from floorgraph.operators import corridors as co
+from floorgraph.operators import drawing as dr
+from floorgraph.operators import outlines
 from floorgraph.plans.drawings import Drawings, _room_door_links
 from floorgraph.plans import stored_graphs as sg
 from floorgraph.session import cut, work_path
+from floorgraph.sources.tables import table
 from floorgraph.sources.versions import current, publish
 
 STOREY = ["upload_id", "layer"]
@@ -31,9 +34,13 @@ EXPORT_SCALE = 100.0
 class WalkGraphs(Drawings):
     """Drawing tables plus the corridor spine and links of every storey."""
 
+    @cached_property
+    def areas(self) -> DataFrame:
+        return cut(outlines.united_areas(self.corridors))
+
     @cached_property
     def spines(self) -> DataFrame:
-        return cut(co.centrelines(self.corridors))
+        return cut(co.centrelines(self.areas))
 
     @cached_property
     def segments(self) -> DataFrame:
@@ -115,13 +122,27 @@ def _check_floors(w: WalkGraphs) -> None:
 
 def merged_corridors(spark: SparkSession, folder: str) -> DataFrame:
     """Each storey's corridor pieces dissolved into one area with id the greatest gid."""
-    return co.merged_corridors(WalkGraphs(spark, folder).corridors)
+    return co.merged_corridors(WalkGraphs(spark, folder).areas)
+
+
+def oblique_corridor_centrelines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The corridors of the drawings in ``angled_lines``: area, holes, and dead ends and length of their centrelines.
+
+    Writes the centreline of every connected corridor as straight segments.
+    """
+    labels = dr.corridor_labels(table(spark, folder, "angled_points"))
+    corridors = cut(dr.corridor_polygons(dr.space_polygons(table(spark, folder, "angled_lines")), labels))
+    areas = cut(outlines.united_areas(corridors))
+    path = out_dir or work_path(spark, "corridor-axes")
+    publish(spark, path, table=outlines.area_centrelines(areas))
+    length = F.aggregate("axis", F.lit(0.0), lambda s, p: s + F.hypot(p["b"]["x"] - p["a"]["x"], p["b"]["y"] - p["a"]["y"]))
+    return areas.join(current(spark, path), [*STOREY, "gid"]).select(*STOREY, "gid", "area", "holes", "ends", length.alias("length"))
 
 
 def floor_spaces(spark: SparkSession, folder: str) -> DataFrame:
     """All spaces of each storey: the dissolved corridor plus every room."""
     w = WalkGraphs(spark, folder)
-    corr = co.merged_corridors(w.corridors).select(*STOREY, "space_id", F.lit("corridor").alias("kind"), "parts", "area")
+    corr = co.merged_corridors(w.areas).select(*STOREY, "space_id", F.lit("corridor").alias("kind"), "parts", "area")
     rooms = w.rooms.select(*STOREY, F.col("gid").alias("space_id"), F.lit("room").alias("kind"),
                            F.array("ring").alias("parts"), "area")
     return corr.unionByName(rooms)

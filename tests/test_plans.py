@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from floorgraph.operators import corridors as co
 from floorgraph.operators import drawing as dr
 from floorgraph.operators import graph as graph_ops
+from floorgraph.operators import outlines
 from floorgraph.plans.drawings import Drawings
 from floorgraph.sources.tables import table
 
@@ -25,7 +25,7 @@ def folder(data_dir):
 def test_drawing_pipeline_plan(spark, folder):
     d = Drawings(spark, folder)
     for df in (dr.probe_hits(d.doors, d.spaces), dr.room_labels(d.rooms, d.points),
-               dr.corridor_polygons(d.polygons, d.labels), co.centrelines(d.corridors)):
+               dr.corridor_polygons(d.polygons, d.labels), outlines.united_areas(d.corridors)):
         text = plan_text(df)
         assert not any(f in text for f in FORBIDDEN), text[:2000]
 
