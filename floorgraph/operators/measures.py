@@ -3,8 +3,8 @@
 Inputs are the node table (``graph_id, node_id, is_room, ...``) and the
 numbered undirected edge table (``graph_id, src, dst, length``, ``src <=
 dst``, self-loops possible).  Every result is keyed by ``graph_id`` (and
-node or degree), computed with joins and aggregates; only the cut-vertex
-search runs per component inside a task.
+node or degree), computed with joins and aggregates; the cut vertices of a
+component of bounded size are searched inside a task.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from pyspark.sql import types as T
 
 from floorgraph.functions.articulation import cut_vertex_splits
 from floorgraph.functions.calibration import travel_time
+from floorgraph.operators.blocks import block_splits
 from floorgraph.operators.graph import degrees
-from floorgraph.session import task_partitions
+from floorgraph.session import cut, task_partitions
 
 MAX_COMPONENT_ARCS = 5_000_000
 
@@ -148,16 +149,20 @@ def cut_vertices(labelled: DataFrame, edges: DataFrame,
                  max_component_arcs: int = MAX_COMPONENT_ARCS) -> DataFrame:
     """``graph_id, node_id, split`` for every cut vertex.
 
-    ``labelled`` carries ``component`` (see ``with_components``).  One task
-    per component holds its edge list, so the component size is checked
-    against ``max_component_arcs`` first.
+    ``labelled`` carries ``component`` (see ``with_components``).  A component
+    of at most ``max_component_arcs`` edges is searched by one task; larger
+    ones are spread over all tasks (see ``blocks``).
     """
     comp = labelled.select("graph_id", "node_id", "component")
-    plain = edges.where(F.col("src") != F.col("dst")).select("graph_id", F.col("src").alias("node_id"), "dst")
+    plain = edges.where(F.col("src") != F.col("dst")).select(
+        "graph_id", F.least("src", "dst").alias("node_id"), F.greatest("src", "dst").alias("dst")).distinct()
     e = plain.join(comp, ["graph_id", "node_id"])
-    biggest = e.groupBy("graph_id", "component").count().agg(F.max("count")).first()[0]
-    if biggest is not None and biggest > max_component_arcs:
-        raise ValueError(f"a component has {biggest} edges, more than max_component_arcs={max_component_arcs}")
-    rows = e.select("graph_id", "component", "node_id", F.col("dst").cast("long"))
-    rows = rows.repartition(task_partitions(edges.sparkSession), "graph_id", "component")
-    return rows.groupBy("graph_id", "component").applyInPandas(_splits_task, _SPLITS)
+    large = cut(e.groupBy("graph_id", "component").count().where(F.col("count") > max_component_arcs).select("graph_id", "component"))
+    keys = ["graph_id", "component"]
+    rows = e.join(large, keys, "left_anti").select(*keys, "node_id", F.col("dst").cast("long"))
+    rows = rows.repartition(task_partitions(edges.sparkSession), *keys)
+    found = rows.groupBy(*keys).applyInPandas(_splits_task, _SPLITS)
+    if large.take(1):
+        spread = e.join(large, keys, "left_semi").select("graph_id", F.col("node_id").alias("src"), "dst")
+        found = found.unionByName(block_splits(comp.join(large, keys, "left_semi"), spread))
+    return found
