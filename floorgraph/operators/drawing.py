@@ -56,8 +56,9 @@ def feature_numbering(lines: DataFrame) -> DataFrame:
 def _join_parts(parts: F.Column) -> F.Column:
     """Join the parts of a multi-line end to end, in any order and reversed as needed.
 
-    No part is empty.  Returns ``struct(pts, rest)``; ``rest`` holds the parts
-    that fit neither end of the line ``pts``.
+    No part is empty.  Returns ``struct(pts, rest, joints)``; ``rest`` holds the
+    parts that don't fit the line ``pts``.  If the parts form one closed line
+    in any order, they are all used whatever their order.
     """
     def touches(line, part):
         head, tail = line[0], F.element_at(line, -1)
@@ -72,13 +73,30 @@ def _join_parts(parts: F.Column) -> F.Column:
                 .when(back[0] == head, F.concat(F.slice(part, F.lit(1), inner), line))
                 .otherwise(F.concat(F.slice(back, F.lit(1), inner), line)))
 
+    def meets(part, points):
+        return F.array_contains(points, part[0]) | F.array_contains(points, F.element_at(part, -1))
+
+    def from_joint(line, part, joints):
+        """The closed ``line``, begun anew where ``part`` meets it."""
+        joint = F.when(F.array_contains(joints, part[0]), part[0]).otherwise(F.element_at(part, -1))
+        at = F.array_position(line, joint).cast("int")
+        return F.concat(F.slice(line, at, F.size(line)), F.slice(line, F.lit(2), at - 1))
+
     def step(state, _):
-        line, rest = state["pts"], state["rest"]
-        place = F.array_position(F.transform(rest, lambda part: touches(line, part)), F.lit(True)).cast("int")
+        line, rest, joints = state["pts"], state["rest"], state["joints"]
+        closed = line[0] == F.element_at(line, -1)
+        near = F.array_position(F.transform(rest, lambda part: touches(line, part)), F.lit(True)).cast("int")
+        # A ring that closed before all parts were used goes on from a joint that another part shares.
+        far = F.when(closed, F.array_position(F.transform(rest, lambda part: meets(part, joints)), F.lit(True)).cast("int")).otherwise(0)
+        place = F.when(near > 0, near).otherwise(far)
+        part = F.get(rest, place - 1)
+        begun = F.when(near > 0, line).otherwise(from_joint(line, part, joints))
         others = F.filter(rest, lambda part, i: i != place - 1)
-        return F.when(place > 0, F.struct(attach(line, F.get(rest, place - 1)).alias("pts"), others.alias("rest"))).otherwise(state)
+        ends = F.concat(joints, F.array(part[0], F.element_at(part, -1)))
+        return F.when(place > 0, F.struct(attach(begun, part).alias("pts"), others.alias("rest"), ends.alias("joints"))).otherwise(state)
 
-    start = F.struct(parts[0].alias("pts"), F.slice(parts, F.lit(2), F.size(parts)).alias("rest"))
+    start = F.struct(parts[0].alias("pts"), F.slice(parts, F.lit(2), F.size(parts)).alias("rest"),
+                     F.array(parts[0][0], F.element_at(parts[0], -1)).alias("joints"))
     return F.aggregate(parts, start, step)
 
 

@@ -22,19 +22,23 @@ def current_occupancy(surveys: DataFrame, rooms: DataFrame) -> DataFrame:
                          F.col("surveys").cast("bigint"))
 
 
-def merge_surveys(state: DataFrame | None, surveys: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Fold a batch of surveys into the room-keyed current table.
+def merge_surveys(state: DataFrame | None, surveys: DataFrame) -> DataFrame:
+    """Fold a batch of surveys into the table of current headcounts.
 
     The state holds ``graph_id, stanza_id, occupants, surveyed_at,
     survey_id, surveys``; a late survey older than the current one never
-    replaces it, whatever the arrival order.
+    replaces it, whatever the arrival order.  Places that aren't stored as
+    rooms are kept too, since their rooms may arrive later (see ``of_rooms``).
     """
-    known = rooms.select("graph_id", "stanza_id").distinct()
-    usable = surveys.where(F.col("occupants").isNotNull()).join(known, ["graph_id", "stanza_id"], "left_semi")
-    incoming = usable.select("graph_id", "stanza_id", "occupants", "surveyed_at", "survey_id",
-                             F.lit(1).cast("bigint").alias("surveys"))
+    incoming = surveys.where(F.col("occupants").isNotNull()).select(
+        "graph_id", "stanza_id", "occupants", "surveyed_at", "survey_id", F.lit(1).cast("bigint").alias("surveys"))
     both = incoming if state is None else state.unionByName(incoming)
     keep = F.struct("occupants", "surveyed_at", "survey_id")
     return both.groupBy("graph_id", "stanza_id").agg(
         F.max_by(keep, F.struct("surveyed_at", "survey_id")).alias("s"),
         F.sum("surveys").cast("bigint").alias("surveys")).select("graph_id", "stanza_id", "s.*", "surveys")
+
+
+def of_rooms(state: DataFrame, rooms: DataFrame) -> DataFrame:
+    """The current headcounts of the rooms that are stored now."""
+    return state.join(rooms.select("graph_id", "stanza_id").distinct(), ["graph_id", "stanza_id"], "left_semi")

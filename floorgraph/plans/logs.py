@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorgraph.operators.occupancy import merge_surveys
+from floorgraph.operators.occupancy import merge_surveys, of_rooms
 from floorgraph.operators.revisions import merge_latest, visible
 from floorgraph.session import work_path
 from floorgraph.sources.tables import table
@@ -37,7 +37,6 @@ def current_room_occupancy(spark: SparkSession, folder: str, state_dir: str | No
     """Merge the surveys into the room-keyed current headcount table."""
     path = state_dir or work_path(spark, "current-occupancy")
     rooms = table(spark, folder, "graph_rooms")
-    out = _merge_new(spark, path, table(spark, folder, "room_occupancy"), "survey_id",
-                     lambda state, surveys: merge_surveys(state, surveys, rooms))
-    return out.select("graph_id", "stanza_id", "occupants", F.col("surveyed_at").cast("timestamp"),
+    state = _merge_new(spark, path, table(spark, folder, "room_occupancy"), "survey_id", merge_surveys)
+    return of_rooms(state, rooms).select("graph_id", "stanza_id", "occupants", F.col("surveyed_at").cast("timestamp"),
                       F.col("surveys").cast("bigint"))

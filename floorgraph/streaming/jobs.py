@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from floorgraph.operators.occupancy import merge_surveys
+from floorgraph.operators.occupancy import merge_surveys, of_rooms
 from floorgraph.operators.revisions import merge_latest, visible
 from floorgraph.sources.staging import line_status
 from floorgraph.sources.versions import read_if_there
@@ -66,27 +66,33 @@ def run_revision_stream(spark: SparkSession, source_dir: str, schema: T.StructTy
 
 
 def current_revision_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Current revision of every plan; no rows before the first upload."""
     state = EpochVersions(spark, state_dir).latest()
+    if state is None:
+        return spark.createDataFrame([], "plan_id long, upload_id long, revision int, uploaded_at timestamp")
     return visible(state).select("plan_id", "upload_id", "revision",
                                   F.col("uploaded_at").cast("timestamp"))
 
 
-def run_occupancy_stream(spark: SparkSession, source_dir: str, schema: T.StructType, rooms: DataFrame,
-                         state_dir: str, checkpoint: str, files_per_batch: int = 1) -> None:
-    """Fold survey files into the room-keyed current headcount table."""
+def run_occupancy_stream(spark: SparkSession, source_dir: str, schema: T.StructType, state_dir: str,
+                         checkpoint: str, files_per_batch: int = 1) -> None:
+    """Fold survey files into the table of current headcounts."""
     versions = EpochVersions(spark, state_dir)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        versions.commit(epoch, merge_surveys(versions.latest(before=epoch), batch, rooms))
+        versions.commit(epoch, merge_surveys(versions.latest(before=epoch), batch))
 
     q = (_stream(spark, source_dir, schema, files_per_batch).writeStream.foreachBatch(upsert)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def current_occupancy_table(spark: SparkSession, state_dir: str) -> DataFrame:
+def current_occupancy_table(spark: SparkSession, state_dir: str, rooms: DataFrame) -> DataFrame:
+    """Current headcount of every stored room; no rows before the first survey."""
     state = EpochVersions(spark, state_dir).latest()
-    return state.select("graph_id", "stanza_id", "occupants", F.col("surveyed_at").cast("timestamp"))
+    if state is None:
+        return spark.createDataFrame([], "graph_id long, stanza_id long, occupants int, surveyed_at timestamp")
+    return of_rooms(state, rooms).select("graph_id", "stanza_id", "occupants", F.col("surveyed_at").cast("timestamp"))
 
 
 def run_feature_stream(spark: SparkSession, source_dir: str, schema: T.StructType, out_dir: str,
@@ -114,4 +120,6 @@ def run_feature_stream(spark: SparkSession, source_dir: str, schema: T.StructTyp
 def staged_feature_status(spark: SparkSession, out_dir: str) -> DataFrame:
     """Status of every streamed feature; a table without rows so far may not exist yet."""
     found = [df for name in ("staged", "quarantine") if (df := read_if_there(spark, f"{out_dir}/{name}")) is not None]
+    if not found:
+        return spark.createDataFrame([], "upload_id long, gid long, layer string, status string")
     return functools.reduce(DataFrame.union, [df.select("upload_id", "gid", "layer", "status") for df in found])

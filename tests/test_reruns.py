@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 from floorgraph.operators import drawing as dr
 from floorgraph.plans import drawings, logs
@@ -70,6 +71,12 @@ def test_odd_outlines_and_leaves(spark):
     got = {r.gid: (r.status, r.area) for r in polygons.collect()}
     assert got == {1: ("ok", 16), 2: ("ok", 16), 3: ("not_closed", None), 4: ("not_closed", None), 5: ("not_closed", None),
                    6: ("no_geometry", None), 7: ("too_few_points", None), 8: ("ok", 0)}
+    # Two loops that share a corner: whichever side comes first, all sides form one closed line.
+    e, f = (-4.0, 0.0), (-4.0, -4.0)
+    sides = [[a, b, c], [c, d, a], [a, e], [e, f], [f, a]]
+    orders = [line(2, i, [sides[k] for k in order]) for i, order in enumerate(itertools.permutations(range(5)))]
+    assert {(r.status, r.area, r.vertices) for r in dr.space_polygons(spark.createDataFrame(orders, LINES)).collect()} <= {
+        ("ok", 16 + 8, 8), ("ok", 16 - 8, 8)}
     centres = {r.gid: (r.x, r.y) for r in dr.room_centroids(polygons.where("status = 'ok'")).collect()}
     assert centres == {1: (2, 2), 2: (2, 2), 8: (2, 0)}
 

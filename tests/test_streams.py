@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import types as T
 
 from floorgraph.operators.revisions import current_revisions
+from floorgraph.plans import logs
 from floorgraph.streaming import jobs
 
 SCHEMA = T.StructType([
@@ -44,3 +45,25 @@ def test_revision_stream_matches_batch_across_restart(spark, tmp_path):
     assert streamed == batch
     # Plan 3: equal issue times, so the greater revision (upload 31) is current.
     assert {(r[0], r[1]) for r in streamed} == {(1, 10), (3, 31)}
+
+
+def test_surveys_of_rooms_that_come_and_go(spark, tmp_path):
+    """A survey may arrive before its room is stored, and a room may vanish."""
+    surveys = spark.createDataFrame([(1, 1, 10, 4, dt.datetime(2024, 1, 1)), (2, 1, 11, 7, dt.datetime(2024, 1, 2)), (3, 1, 11, None, dt.datetime(2024, 1, 3))],
+                                    "survey_id long, graph_id long, stanza_id long, occupants int, surveyed_at timestamp")
+    rooms = {i: spark.createDataFrame([(1, i), (1, i)], "graph_id long, stanza_id long") for i in (10, 11)}
+    folder, state = tmp_path / "tables", str(tmp_path / "kept")
+    surveys.write.parquet(f"{folder}/room_occupancy.parquet")
+    for room, people in ((10, 4), (11, 7)):
+        rooms[room].write.mode("overwrite").parquet(f"{folder}/graph_rooms.parquet")
+        assert [(r.stanza_id, r.occupants, r.surveys) for r in logs.current_room_occupancy(spark, str(folder), state).collect()] == [(room, people, 1)]
+    jobs.run_occupancy_stream(spark, f"{folder}/room_occupancy.parquet", surveys.schema, str(tmp_path / "state"), str(tmp_path / "ckpt"))
+    for room, people in ((10, 4), (11, 7)):
+        assert [(r.stanza_id, r.occupants) for r in jobs.current_occupancy_table(spark, str(tmp_path / "state"), rooms[room]).collect()] == [(room, people)]
+
+
+def test_tables_before_anything_arrived(spark, tmp_path):
+    none = str(tmp_path / "none")
+    rooms = spark.createDataFrame([(1, 1)], "graph_id long, stanza_id long")
+    for df in (jobs.current_revision_table(spark, none), jobs.current_occupancy_table(spark, none, rooms), jobs.staged_feature_status(spark, none)):
+        assert df.collect() == []
