@@ -40,7 +40,10 @@ _WITHIN = T.StructType([
     T.StructField("within", T.LongType())])
 _BETWEEN = T.StructType([
     T.StructField("graph_id", T.LongType()), T.StructField("node", T.LongType()),
-    T.StructField("value", T.DoubleType())])
+    T.StructField("value", T.DoubleType()), T.StructField("squares", T.DoubleType())])
+_FARNESS = T.StructType([
+    T.StructField("graph_id", T.LongType()), T.StructField("node", T.LongType()),
+    T.StructField("total", T.LongType()), T.StructField("farthest", T.LongType())])
 
 
 def _kernel(mode: str, directed: bool, cutoff: float | None, seconds: int, units: int):
@@ -66,15 +69,21 @@ def _kernel(mode: str, directed: bool, cutoff: float | None, seconds: int, units
         if mode in ("sums", "within", "between"):
             acc_total = np.zeros(n, dtype=np.int64) if mode != "between" else np.zeros(n, dtype=np.float64)
             acc_count = np.zeros(n, dtype=np.int64)
+            squares = np.zeros(n)
         for s, wgt in zip(sources["node_id"].tolist(), sources["weight"].tolist()):
             s_local = index[int(s)]
             if mode == "between":
                 for v, d in route_shares(adj, s_local, level).items():
                     acc_total[v] += d
+                    squares[v] += d * d
                 continue
             # one unit more than the cutoff allows; the exact test follows
             dist = dijkstra(adj, s_local, cutoff * units / seconds + 1 if mode == "within" else math.inf)
-            if mode == "pairs":
+            if mode == "farness":
+                out_a.append(int(s))
+                out_b.append(sum(dist.values()))
+                out_c.append(max(dist.values()))
+            elif mode == "pairs":
                 for v, d in dist.items():
                     if is_target is None or is_target[v]:
                         out_a.append(int(s))
@@ -95,6 +104,8 @@ def _kernel(mode: str, directed: bool, cutoff: float | None, seconds: int, units
                                  "source": np.asarray(out_a, dtype=np.int64),
                                  "node": np.asarray(out_b, dtype=np.int64),
                                  "length": np.asarray(out_c, dtype=np.int64)})
+        if mode == "farness":
+            return pd.DataFrame({"graph_id": np.full(len(out_a), graph_id, dtype=np.int64), "node": out_a, "total": out_b, "farthest": out_c})
         keep = np.ones(n, dtype=bool) if is_target is None else is_target
         if mode == "sums":
             keep = keep & (acc_count > 0)
@@ -106,7 +117,7 @@ def _kernel(mode: str, directed: bool, cutoff: float | None, seconds: int, units
                                  "node": ids[keep], "within": acc_count[keep]})
         keep = keep & (acc_total != 0)
         return pd.DataFrame({"graph_id": np.full(int(keep.sum()), graph_id, dtype=np.int64),
-                             "node": ids[keep], "value": acc_total[keep]})
+                             "node": ids[keep], "value": acc_total[keep], "squares": squares[keep]})
 
     return run
 
@@ -143,7 +154,10 @@ def run_from_sources(nodes: DataFrame, arcs: DataFrame, mode: str, *, directed:
     * ``sums``: ``graph_id, node, total, reached``: per target, the sum of
       ``weight * length`` over sources reaching it and how many do.
     * ``within``: ``graph_id, node, within``: sources within ``cutoff`` seconds.
-    * ``between``: ``graph_id, node, value``: summed shares of shortest routes.
+    * ``between``: ``graph_id, node, value, squares``: shares of shortest routes
+      and their squares, summed over sources.
+    * ``farness``: ``graph_id, node, total, farthest``: per source, the sum of
+      lengths to all nodes it reaches and the greatest of them.
     """
     arcs_c = _arcs_with_component(nodes, arcs)
     plan = cut(_plan_batches(nodes, arcs_c, pairs_per_task))
@@ -166,7 +180,7 @@ def run_from_sources(nodes: DataFrame, arcs: DataFrame, mode: str, *, directed:
     right = arcs_c.join(batch_list, ["graph_id", "component"]).select(
         "graph_id", "component", F.col("batch").cast("long").alias("batch"), "src", "dst", "length")
     left = left.withColumn("batch", F.col("batch").cast("long"))
-    schema = {"pairs": _PAIRS, "sums": _SUMS, "within": _WITHIN, "between": _BETWEEN}[mode]
+    schema = {"pairs": _PAIRS, "sums": _SUMS, "within": _WITHIN, "between": _BETWEEN, "farness": _FARNESS}[mode]
     fn = _kernel(mode, directed, cutoff, seconds, units)
     keys = ["graph_id", "component", "batch"]
     # Fresh attribute ids: both sides derive from ``nodes``.
@@ -182,7 +196,7 @@ def run_from_sources(nodes: DataFrame, arcs: DataFrame, mode: str, *, directed:
         elif mode == "within":
             result = result.groupBy("graph_id", "node").agg(F.sum("within").alias("within"))
         else:
-            result = result.groupBy("graph_id", "node").agg(F.sum("value").alias("value"))
+            result = result.groupBy("graph_id", "node").agg(F.sum("value").alias("value"), F.sum("squares").alias("squares"))
     if not _has_rows(large):
         return result
     if mode == "between":
@@ -197,7 +211,9 @@ def run_from_sources(nodes: DataFrame, arcs: DataFrame, mode: str, *, directed:
     if not targets_all:
         pairs = pairs.join(big_nodes.where("is_target").select("graph_id", F.col("node_id").alias("node")),
                            ["graph_id", "node"], "left_semi")
-    if mode == "pairs":
+    if mode == "farness":
+        extra = pairs.groupBy("graph_id", F.col("source").alias("node")).agg(F.sum("length").alias("total"), F.max("length").alias("farthest"))
+    elif mode == "pairs":
         extra = pairs.select("graph_id", "source", "node", "length")
     elif mode == "sums":
         extra = pairs.groupBy("graph_id", "node").agg(

@@ -456,7 +456,7 @@ def average_path_length(spark: SparkSession, folder: str, pace: Pace = USUAL_PAC
 def betweenness_centrality(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised betweenness of every node: share of shortest routes through it."""
     g = StoredGraphs(spark, folder)
-    return _betweenness(g, g.labelled.withColumn("is_source", F.lit(True)), scale=F.lit(1.0))
+    return _betweenness(g, g.labelled.withColumn("is_source", F.lit(True)))
 
 
 def zero_weight_betweenness(spark: SparkSession, folder: str) -> DataFrame:
@@ -467,17 +467,17 @@ def zero_weight_betweenness(spark: SparkSession, folder: str) -> DataFrame:
     g = StoredGraphs(spark, folder)
     # Every link gets a positive weight in which lengths come first and zero-length links second.
     links = g.numbered.withColumn("length", F.col("length") * LEVEL_LINKS + (F.col("length") == 0).cast("long"))
-    return _betweenness(g, g.labelled.withColumn("is_source", F.lit(True)), scale=F.lit(1.0), edges=links)
+    return _betweenness(g, g.labelled.withColumn("is_source", F.lit(True)), edges=links)
 
 
-def _betweenness(g: StoredGraphs, prepared: DataFrame, scale, edges: DataFrame | None = None) -> DataFrame:
+def _betweenness(g: StoredGraphs, prepared: DataFrame, edges: DataFrame | None = None) -> DataFrame:
     prepared = prepared.withColumn("is_target", F.lit(True)).withColumn("weight", F.lit(1).cast("long"))
     raw = paths.run_from_sources(prepared, g.numbered if edges is None else edges, "between")
     n = g.nodes.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n"))
     out = (g.nodes.join(raw.withColumnRenamed("node", "node_id"), ["graph_id", "node_id"], "left")
            .join(n, "graph_id"))
     value = F.when(F.col("n") <= 2, F.lit(0.0)).otherwise(
-        F.coalesce("value", F.lit(0.0)) * scale / ((F.col("n") - 1) * (F.col("n") - 2)))
+        F.coalesce("value", F.lit(0.0)) / ((F.col("n") - 1) * (F.col("n") - 2)))
     return out.select("graph_id", "x", "y", value.alias("value"))
 
 
@@ -504,56 +504,105 @@ def cleaned_graph_report(spark: SparkSession, folder: str, pace: Pace = USUAL_PA
             .withColumn("dropped_nodes", (F.col("all_nodes") - F.col("nodes")).cast("bigint")).drop("all_nodes"))
 
 
-# ---------------------------------------------------------------- sampled estimates
+# ---------------------------------------------------------------- estimates
 
-def _sampled_sources(g: StoredGraphs, exact_nodes: int, samples: int, seed: int) -> DataFrame:
-    """Mark sources: every node of graphs up to ``exact_nodes``, else a Bernoulli sample.
+# An estimate misses its bound in one run of a million at most.
+RISK = 1e-6
 
-    Larger graphs keep each node with probability ``samples / n``, drawn from
-    a seeded hash of the node so the sample is spread over all tasks; the
-    probability is kept in ``p`` for unbiased scaling.
+
+def _error(mean, squares, k, spread, chances):
+    """How far the mean of ``k`` sampled values can be from that of all.
+
+    This is the empirical Bernstein bound (Maurer and Pontil, 2009) for values
+    in a range of ``spread``, of which ``squares`` is the mean square; it holds
+    for ``chances`` such means at once.
     """
-    n = g.nodes.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n"))
-    p = F.when(F.col("n") <= exact_nodes, F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.lit(float(samples)) / F.col("n")))
-    u = (F.abs(F.xxhash64(F.lit(seed), "graph_id", "node_id")) % 1_000_000_007) / F.lit(1_000_000_007.0)
-    return (g.labelled.join(n, "graph_id").withColumn("p", p)
-            .withColumn("is_source", (F.col("p") >= 1.0) | (u < F.col("p"))))
+    luck = F.log(F.lit(3 / RISK) * chances)
+    return F.sqrt(2 * F.greatest(squares - mean * mean, F.lit(0.0)) * luck / k) + 3 * spread * luck / k
 
 
-def approx_average_path_length(spark: SparkSession, folder: str, exact_nodes: int = 5000,
-                               samples: int = 2000, seed: int = 17) -> DataFrame:
-    """Mean shortest walking time, from sampled sources on graphs over ``exact_nodes`` nodes.
+def _in_batches(nodes: DataFrame, first: int, search, settled) -> DataFrame:
+    """Search from more and more nodes of each graph until its result is ``settled``.
 
-    Exact for smaller graphs.  For larger ones the mean over sampled
-    sources of their mean distance to all other nodes is an unbiased
-    estimate of the all-pairs mean (Eppstein and Wang, 2004).
+    The first batch has about ``first`` nodes of every graph, drawn by a hash;
+    each further one doubles their number, in the end up to all.  ``search``
+    takes nodes with ``is_source`` and returns sums that add up over batches by
+    ``graph_id, node``.  ``settled`` gets them with ``n``, the graph's nodes, and
+    ``k``, those searched from, and returns the graphs that need no more.
+    """
+    size = nodes.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n"))
+    draw = F.pmod(F.xxhash64(F.lit(17), "graph_id", "node_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    waiting = cut(nodes.join(size, "graph_id").withColumn("draw", draw))
+    done, sums, taken, upto = [], None, None, first
+    while waiting.take(1):
+        share, before = F.lit(float(upto)) / F.col("n"), F.lit(0.0 if upto == first else upto / 2) / F.col("n")
+        marked = waiting.withColumn("is_source", (F.col("draw") < share) & (F.col("draw") >= before))
+        found = search(marked.drop("n", "draw"))
+        more = marked.groupBy("graph_id", "n").agg(F.sum(F.col("is_source").cast("long")).alias("k"))
+        if sums is not None:
+            found, more = found.unionByName(sums), more.unionByName(taken)
+        kept = [c for c in found.columns if c not in ("graph_id", "node")]
+        sums = cut(found.groupBy("graph_id", "node").agg(*[F.sum(c).alias(c) for c in kept]))
+        taken = cut(more.groupBy("graph_id", "n").agg(F.sum("k").alias("k")))
+        joined = taken.join(sums, "graph_id", "left")
+        ready = cut(settled(joined.where("k > 0")).select("graph_id").union(taken.where("k >= n").select("graph_id")).distinct())
+        done.append(joined.join(ready, "graph_id", "left_semi"))
+        waiting, sums, taken = (cut(df.join(ready, "graph_id", "left_anti")) for df in (waiting, sums, taken))
+        upto *= 2
+    if not done:
+        return size.join(search(nodes.withColumn("is_source", F.lit(False))), "graph_id").withColumn("k", F.col("n"))
+    return functools.reduce(DataFrame.unionByName, done)
+
+
+def approx_average_path_length(spark: SparkSession, folder: str, error: float = 0.02, first: int = 20_000) -> DataFrame:
+    """Mean shortest walking time of connected graphs, at most ``error`` times the exact value off.
+
+    Searches start from a sample of the nodes that grows until the error is
+    surely small enough; graphs up to ``first`` nodes are exact.
     """
     g = StoredGraphs(spark, folder)
-    marked = _sampled_sources(g, exact_nodes, samples, seed)
-    prepared = marked.withColumn("is_target", F.lit(True)).withColumn("weight", F.lit(1).cast("long"))
-    sums = paths.run_from_sources(prepared, g.numbered, "sums")
-    per_graph = sums.groupBy("graph_id").agg(F.sum("total").alias("sum_length"))
-    sources = marked.groupBy("graph_id").agg(F.sum(F.col("is_source").cast("long")).alias("k"),
-                                             F.count(F.lit(1)).alias("n"),
-                                             F.count_distinct("component").alias("components"))
-    est = travel_time(F.col("sum_length")) / (F.col("k") * (F.col("n") - 1))
-    return (sources.join(per_graph, "graph_id", "left")
-            .select("graph_id", F.col("components").cast("bigint"),
-                    F.when((F.col("components") == 1) & (F.col("n") > 1) & (F.col("k") > 0), est)
-                    .alias("average_path_length")))
-
-
-def approx_betweenness(spark: SparkSession, folder: str, exact_nodes: int = 5000,
-                       samples: int = 2000, seed: int = 17) -> DataFrame:
-    """Node betweenness, from sampled sources on graphs over ``exact_nodes`` nodes.
-
-    Dependencies summed over a Bernoulli sample of sources and divided by
-    the sampling probability estimate the exact sum without bias (Brandes
-    and Pich, 2007); smaller graphs are computed exactly.
+    graphs = g.labelled.groupBy("graph_id").agg(F.count_distinct("component").alias("components"), F.count(F.lit(1)).alias("all"))
+    whole = g.labelled.join(graphs.where("components = 1 and all > 1").select("graph_id"), "graph_id", "left_semi")
+
+    def search(nodes: DataFrame) -> DataFrame:
+        prepared = nodes.withColumn("is_target", F.lit(True)).withColumn("weight", F.lit(1).cast("long"))
+        return paths.run_from_sources(prepared, g.numbered, "farness")
+
+    def means(sums: DataFrame) -> DataFrame:
+        each = F.col("total") / (F.col("n") - 1)
+        # No two nodes are farther apart than twice the way from any node to its farthest.
+        return sums.groupBy("graph_id", "n", "k").agg(F.avg(each).alias("mean"), F.avg(each * each).alias("squares"), (2 * F.min("farthest")).alias("spread"))
+
+    def settled(sums: DataFrame) -> DataFrame:
+        off = _error(F.col("mean"), F.col("squares"), F.col("k"), F.col("spread"), F.lit(1))
+        return means(sums).withColumn("off", off).where(F.col("off") <= error * (F.col("mean") - F.col("off")))
+
+    found = means(_in_batches(whole, first, search, settled))
+    return graphs.join(found, "graph_id", "left").select("graph_id", F.col("components").cast("bigint"), travel_time(F.col("mean")).alias("average_path_length"))
+
+
+def approx_betweenness(spark: SparkSession, folder: str, error: float = 0.05, least: float = 0.001, first: int = 20_000) -> DataFrame:
+    """Node betweenness, off by at most ``error`` times the exact value or by ``least``, whichever is more.
+
+    Searches start from a sample of the nodes that grows until this surely
+    holds for every node of the graph; graphs up to ``first`` nodes are exact.
     """
     g = StoredGraphs(spark, folder)
-    marked = _sampled_sources(g, exact_nodes, samples, seed)
-    probability = marked.select("graph_id", "p").distinct()
-    out = _betweenness(g, marked.drop("p", "n"), scale=F.lit(1.0))
-    return (out.join(probability, "graph_id")
-            .select("graph_id", "x", "y", (F.col("value") / F.col("p")).alias("value")))
+
+    def search(nodes: DataFrame) -> DataFrame:
+        prepared = nodes.withColumn("is_target", F.lit(True)).withColumn("weight", F.lit(1).cast("long"))
+        return paths.run_from_sources(prepared, g.numbered, "between")
+
+    def settled(sums: DataFrame) -> DataFrame:
+        sums, others = sums.where("n > 2"), F.col("n") - 2
+        mean, squares = F.col("value") / (F.col("k") * others), F.col("squares") / (F.col("k") * others * others)
+        off = _error(mean, squares, F.col("k"), F.lit(1), F.col("n"))
+        near = (F.col("n") > 2) & (F.col("k") > 0) & (off <= F.greatest(error * (mean - off), F.lit(least)))
+        # A node on no route so far has the error of a mean of zero.
+        none = 3 * F.log(F.lit(3 / RISK) * F.col("n")) / F.col("k") <= least
+        return sums.groupBy("graph_id", "n", "k").agg(F.bool_and(F.coalesce(near, F.lit(True))).alias("near")).where(F.col("near") & none)
+
+    found = _in_batches(g.labelled, first, search, settled).where("node is not null and n > 2")
+    value = F.col("value") * F.col("n") / F.col("k") / ((F.col("n") - 1) * (F.col("n") - 2))
+    return g.nodes.join(found.select("graph_id", F.col("node").alias("node_id"), value.alias("value")), ["graph_id", "node_id"], "left").select(
+        "graph_id", "x", "y", F.coalesce("value", F.lit(0.0)).alias("value"))
