@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from floorgraph import config
 from floorgraph.functions.shortest import adjacency, dijkstra, level_routes, route_shares
+from floorgraph.operators.routes import spread_route_shares
 from floorgraph.session import cut, task_partitions
 
 PAIRS_PER_TASK = 4_000_000
@@ -199,9 +200,6 @@ def run_from_sources(nodes: DataFrame, arcs: DataFrame, mode: str, *, directed:
             result = result.groupBy("graph_id", "node").agg(F.sum("value").alias("value"), F.sum("squares").alias("squares"))
     if not _has_rows(large):
         return result
-    if mode == "between":
-        raise ValueError("betweenness needs every component within max_task_arcs; "
-                         "use the sampled estimate for larger components")
     big_nodes = nodes.join(large, ["graph_id", "component"], "left_semi")
     big_arcs = arcs.join(big_nodes.select("graph_id", F.col("node_id").alias("src")), ["graph_id", "src"],
                          "left_semi")
@@ -211,7 +209,9 @@ def run_from_sources(nodes: DataFrame, arcs: DataFrame, mode: str, *, directed:
     if not targets_all:
         pairs = pairs.join(big_nodes.where("is_target").select("graph_id", F.col("node_id").alias("node")),
                            ["graph_id", "node"], "left_semi")
-    if mode == "farness":
+    if mode == "between":
+        extra = spread_route_shares(big_nodes, big_arcs, pairs)
+    elif mode == "farness":
         extra = pairs.groupBy("graph_id", F.col("source").alias("node")).agg(F.sum("length").alias("total"), F.max("length").alias("farthest"))
     elif mode == "pairs":
         extra = pairs.select("graph_id", "source", "node", "length")
