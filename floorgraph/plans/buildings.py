@@ -49,7 +49,7 @@ class Buildings:
         links = self.stops.select("shaft_id", place.alias("a"), after.alias("b")).where(F.col("b").isNotNull())
         one = F.lit(0).cast("long").alias("graph_id")  # all storeys as the nodes of one graph
         storeys = self.graphs.nodes.select("graph_id").distinct()
-        joined = comp_ops.component_labels(
+        joined = comp_ops.star_labels(
             storeys.select(one, F.col("graph_id").alias("node_id")),
             links.select(one, F.col("a.graph_id").alias("src"), F.col("b.graph_id").alias("dst")))
         self.storeys = cut(joined.select(F.col("node_id").alias("graph_id"), F.col("component").alias("building_id")))
@@ -91,7 +91,7 @@ def building_site(spark: SparkSession, folder: str, out_dir: str | None = None)
     main = cut(labelled.join(comp_ops.main_components(labelled), ["graph_id", "component"], "left_semi"))
     kept = edges.join(main.select("graph_id", F.col("node_id").alias("src")), ["graph_id", "src"], "left_semi")
     rooms = main.where("is_room").groupBy("graph_id").agg(F.count("*").alias("rooms"), F.count_distinct("storey").alias("storeys"))
-    totals = siting.candidates(siting.node_totals(main, kept, sources="rooms", targets_rooms=True), "room_to_room")
+    totals = siting.quickest_nodes(main, kept, "room_to_room")
     best = totals.groupBy("graph_id").agg(F.min_by(F.struct("storey", "x", "y", "total_length"), F.struct("total_length", "node_id")).alias("best"))
     sites = best.join(rooms, "graph_id").select(
         F.col("graph_id").alias("building_id"), F.col("best.storey").alias("graph_id"), "best.x", "best.y",

@@ -302,8 +302,7 @@ def _variant_totals(g: StoredGraphs, variant: str) -> DataFrame:
 
 
 def _site(g: StoredGraphs, variant: str, pace: Pace = USUAL_PACE, with_room_flag: bool = False) -> DataFrame:
-    cands = siting.candidates(_variant_totals(g, variant), variant, pace)
-    best = siting.best_site(cands, extra=("is_room",) if with_room_flag else ())
+    best = siting.best_site(siting.quickest_nodes(g.labelled, g.numbered, variant, pace), extra=("is_room",) if with_room_flag else ())
     return siting.with_seconds(best, pace)
 
 
@@ -326,9 +325,11 @@ def site_all_to_all(spark: SparkSession, folder: str, pace: Pace = USUAL_PACE) -
 def ranked_candidate_sites(spark: SparkSession, folder: str, n: int = 3, pace: Pace = USUAL_PACE) -> DataFrame:
     """The ``n`` best candidates per graph and siting variant, ranked from 1."""
     g = StoredGraphs(spark, folder)
+    from_all = cut(_variant_totals(g, "all_to_all"))
     parts = []
     for variant in siting.VARIANTS:
-        cands = siting.candidates(_variant_totals(g, variant), variant, pace)
+        totals = _variant_totals(g, variant) if variant == "room_to_room" else from_all
+        cands = siting.candidates(totals, variant, pace)
         ranked = siting.with_seconds(siting.ranked_sites(cands, n), pace)
         parts.append(ranked.select("graph_id", F.lit(variant).alias("variant"), "rank", "x", "y", "total"))
     out = parts[0]
@@ -398,7 +399,7 @@ def site_with_link_paces(spark: SparkSession, folder: str,
              .join(paces, ["graph_id", "low", "high"], "left")
              .select("graph_id", "src", "dst", (F.col("length") * F.coalesce("pace", F.lit(100))).alias("length")))
     totals = cut(siting.node_totals(g.labelled, cut(paced), sources="rooms", targets_rooms=True))
-    by_length = siting.best_site(siting.candidates(_variant_totals(g, "room_to_room"), "room_to_room")).select("graph_id", "x", "y")
+    by_length = siting.best_site(siting.quickest_nodes(g.labelled, g.numbered, "room_to_room")).select("graph_id", "x", "y")
     usual = totals.join(by_length, ["graph_id", "x", "y"]).select("graph_id", F.col("total_length").alias("usual"))
     best = siting.best_site(siting.candidates(totals, "room_to_room")).join(usual, "graph_id", "left")
     return best.select("graph_id", "x", "y", (F.col("total_length") / 100 * F.lit(rate)).alias("total"),
