@@ -6,15 +6,18 @@ stored walking graphs.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floorgraph import config
+from floorgraph.functions.bottlenecks import people_by_link
 from floorgraph.functions.calibration import travel_time
 from floorgraph.operators import components as comp_ops
 from floorgraph.operators import paths, siting
-from floorgraph.plans.stored_graphs import StoredGraphs
-from floorgraph.session import cut, work_path
+from floorgraph.plans.stored_graphs import StoredGraphs, with_occupants
+from floorgraph.session import cut, task_partitions, work_path
 from floorgraph.sources.tables import table
 from floorgraph.sources.versions import current, publish
 
@@ -114,3 +117,43 @@ def nearest_stairs(spark: SparkSession, folder: str, cutoff: float = 60.0) -> Da
         config.CALIBRATION_SECONDS * F.col("near.length") <= config.CALIBRATION_UNITS * F.lit(cutoff))
     return g.nodes.where("is_room").join(near, ["graph_id", "node_id"], "left").select(
         "graph_id", "x", "y", "near.shaft_id", travel_time(F.col("near.length")).alias("time"))
+
+
+def evacuation_bottlenecks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per storey, the corridor links that people must pass on their way to the nearest stairs, the busiest first.
+
+    A corridor link touches neither a room nor a node next to one.  ``evacuees``
+    are all people of the storey who can reach stairs.  Each connected part of
+    a storey is searched by one task.
+    """
+    g = StoredGraphs(spark, folder)
+    stairs = attached_stops(table(spark, folder, "shaft_stops"), g.nodes).where("kind = 'stairs'")
+    exits = stairs.select("graph_id", "node_id", F.lit(True).alias("is_exit")).distinct()
+    keys = ["graph_id", "component"]
+    nodes = cut(with_occupants(g).join(exits, ["graph_id", "node_id"], "left").select(
+        *keys, "node_id", "is_room", "occupants", F.coalesce("is_exit", F.lit(False)).alias("is_exit")))
+    links = g.numbered.where("src != dst").select("graph_id", "src", "dst", "length").join(
+        g.labelled.select("graph_id", F.col("node_id").alias("src"), "component"), ["graph_id", "src"])
+
+    def search(key: tuple, nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
+        place = {v: i for i, v in enumerate(nodes["node_id"].tolist())}
+        ends = [(place[a], place[b], w) for a, b, w in zip(links["src"].tolist(), links["dst"].tolist(), links["length"].tolist(), strict=True)]
+        people = dict(enumerate(nodes["occupants"].tolist()))
+        passing, evacuees = people_by_link(len(nodes), ends, np.flatnonzero(nodes["is_exit"]).tolist(), people)
+        rows = [(int(key[0]), a, b, n, 0) for a, b, n in zip(links["src"].tolist(), links["dst"].tolist(), passing, strict=True) if n]
+        return pd.DataFrame([*rows, (int(key[0]), -1, -1, 0, evacuees)], columns=["graph_id", "src", "dst", "people", "evacuees"])
+
+    parts = task_partitions(spark)
+    left, right = (df.select([F.col(c).alias(c) for c in df.columns]).repartition(parts, *keys) for df in (nodes, links))
+    found = cut(left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, "graph_id long, src long, dst long, people long, evacuees long"))
+    evacuees = found.groupBy("graph_id").agg(F.sum("evacuees").alias("evacuees"))
+    rooms = nodes.where("is_room").select("graph_id", "node_id")
+    ends = g.numbered.select("graph_id", F.col("src").alias("node_id"), F.col("dst").alias("to")).union(g.numbered.select("graph_id", "dst", "src"))
+    near_rooms = cut(ends.join(rooms, ["graph_id", "node_id"]).select("graph_id", F.col("to").alias("node_id")).union(rooms).distinct())
+    busy = found.where("people > 0").drop("evacuees")
+    for end, x, y in (("src", "x1", "y1"), ("dst", "x2", "y2")):
+        busy = busy.join(near_rooms.withColumnRenamed("node_id", end), ["graph_id", end], "left_anti").join(
+            g.nodes.select("graph_id", F.col("node_id").alias(end), F.col("x").alias(x), F.col("y").alias(y)), ["graph_id", end])
+    order = Window.partitionBy("graph_id").orderBy(F.desc("people"), "x1", "y1", "x2", "y2")
+    return busy.join(evacuees, "graph_id").select(
+        "graph_id", F.row_number().over(order).cast("long").alias("rank"), "x1", "y1", "x2", "y2", "people", "evacuees")

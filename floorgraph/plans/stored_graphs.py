@@ -364,17 +364,22 @@ def site_response_times(spark: SparkSession, folder: str, pace: Pace = USUAL_PAC
     return out.select("graph_id", "x", "y", "time", F.row_number().over(w).cast("bigint").alias("rank"))
 
 
-def occupancy_weighted_site(spark: SparkSession, folder: str, pace: Pace = USUAL_PACE) -> DataFrame:
-    """Per graph, the room minimising walking time weighted by its current headcount."""
-    g = StoredGraphs(spark, folder)
-    occ = current_occupancy(table(spark, folder, "room_occupancy"), g.rooms)
+def with_occupants(g: StoredGraphs) -> DataFrame:
+    """The labelled nodes with the people now counted in their rooms, 0 where there are none."""
+    occ = current_occupancy(table(g.spark, g.folder, "room_occupancy"), g.rooms)
     # Repeated room rows are copies of one room: each room's weight counts once at its point.
     weights = (g.rooms.select("graph_id", "stanza_id", F.col("geom.x").alias("x"), F.col("geom.y").alias("y"))
                .distinct()
                .join(occ.select("graph_id", "stanza_id", "occupants"), ["graph_id", "stanza_id"])
                .groupBy("graph_id", "x", "y").agg(F.sum("occupants").cast("long").alias("occupants")))
-    labelled = (g.labelled.join(weights, ["graph_id", "x", "y"], "left")
-                .withColumn("occupants", F.coalesce("occupants", F.lit(0)).cast("long")))
+    return (g.labelled.join(weights, ["graph_id", "x", "y"], "left")
+            .withColumn("occupants", F.coalesce("occupants", F.lit(0)).cast("long")))
+
+
+def occupancy_weighted_site(spark: SparkSession, folder: str, pace: Pace = USUAL_PACE) -> DataFrame:
+    """Per graph, the room minimising walking time weighted by its current headcount."""
+    g = StoredGraphs(spark, folder)
+    labelled = with_occupants(g)
     totals = siting.node_totals(labelled, g.numbered, sources="rooms", weight_col="occupants",
                                 targets_rooms=True)
     cands = siting.candidates(totals, "room_to_room")
