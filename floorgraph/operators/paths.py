@@ -8,8 +8,8 @@ pairs into per-node partial sums inside the task (a map-side combine), so
 the shuffle carries O(nodes x batches) rows instead of O(nodes^2).
 
 Components with more arcs than ``max_task_arcs`` are not sent to one task:
-their distances come from a distributed frontier relaxation (joins and
-min-aggregates, checkpointed each round) instead.
+their distances come from a distributed relaxation in buckets of distance
+(joins and min-aggregates) instead.
 """
 
 from __future__ import annotations
@@ -25,10 +25,11 @@ from pyspark.sql import types as T
 from floorgraph import config
 from floorgraph.functions.shortest import adjacency, dijkstra, level_routes, route_shares
 from floorgraph.operators.routes import spread_route_shares
-from floorgraph.session import cut, task_partitions
+from floorgraph.session import cut, task_partitions, work_path
 
 PAIRS_PER_TASK = 4_000_000
 MAX_TASK_ARCS = 5_000_000
+BUCKET_STEPS = 8  # width of a bucket of distances, in arcs of usual length
 
 _PAIRS = T.StructType([
     T.StructField("graph_id", T.LongType()), T.StructField("source", T.LongType()),
@@ -229,35 +230,46 @@ def _has_rows(df: DataFrame) -> bool:
     return len(df.take(1)) > 0
 
 
-def relax_distances(sources: DataFrame, arcs: DataFrame, directed: bool = False,
-                    max_rounds: int = 100_000) -> DataFrame:
-    """Distributed multi-source shortest paths by frontier relaxation.
+def relax_distances(sources: DataFrame, arcs: DataFrame, directed: bool = False) -> DataFrame:
+    """Shortest paths from many sources by all tasks together, in buckets of distance.
 
     ``sources``: ``graph_id, source, weight``; ``arcs``: ``graph_id, src, dst,
-    length``.  Each round joins the improved frontier to the arcs, keeps the
-    least candidate per (source, node) and only the candidates that beat the
-    current distance; the distance table is checkpointed every round.  Ends
-    when no distance improves; raises at ``max_rounds`` rather than return
-    partial distances.  Returns ``graph_id, source, weight, node, length``.
+    length``.  Pairs are settled from the nearest bucket on (Meyer and Sanders,
+    2003): its pairs are led on along the arcs until none in it improves, and then
+    written for good.  A round reads and writes only pairs that are still open, and
+    compares them with settled ones no farther back than the longest arc.
+    Returns ``graph_id, source, weight, node, length``.
     """
+    spark = arcs.sparkSession
     a = arcs.where(F.col("src") != F.col("dst")).select("graph_id", "src", "dst", "length")
     if not directed:
         a = a.unionByName(a.select("graph_id", F.col("dst").alias("src"), F.col("src").alias("dst"), "length"))
     steps = cut(a.groupBy("graph_id", F.col("src").alias("node"), "dst").agg(F.min("length").alias("step")))
-    dist = cut(sources.select("graph_id", "source", "weight", F.col("source").alias("node"),
-                              F.lit(0).cast("long").alias("length")))
-    frontier = dist
-    for _ in range(max_rounds):
-        cand = (frontier.join(steps, ["graph_id", "node"])
-                .select("graph_id", "source", "weight", F.col("dst").alias("node"),
-                        (F.col("length") + F.col("step")).alias("length"))
-                .groupBy("graph_id", "source", "weight", "node").agg(F.min("length").alias("length")))
-        old = dist.select("graph_id", "source", "node", F.col("length").alias("old"))
-        improved = cut(cand.join(old, ["graph_id", "source", "node"], "left")
-                       .where(F.col("old").isNull() | (F.col("length") < F.col("old"))).drop("old"))
-        if not _has_rows(improved):
-            return dist
-        dist = cut(dist.join(improved.select("graph_id", "source", "node"), ["graph_id", "source", "node"],
-                             "left_anti").unionByName(improved))
-        frontier = improved
-    raise RuntimeError(f"shortest paths did not settle in {max_rounds} rounds")
+    longest, usual = steps.agg(F.max("step"), F.avg("step")).first()
+    width = max(1, int(BUCKET_STEPS * (usual or 0)))
+    keys = ["graph_id", "source", "node"]
+    pairs = cut(sources.select("graph_id", "source", "weight", F.col("source").alias("node"), F.lit(0).cast("long").alias("length")))
+    path, schema = work_path(spark, "settled-pairs"), T.StructType([*pairs.schema.fields, T.StructField("bucket", T.LongType())])
+    written = False
+    while (nearest := pairs.agg(F.min("length")).first()[0]) is not None:
+        bucket = nearest // width
+        inside = F.col("length") < (bucket + 1) * width
+        settled = None
+        if written:
+            settled = spark.read.schema(schema).parquet(path).where(F.col("bucket") >= (nearest - longest) // width).select(*keys)
+        fresh = pairs.where(inside)
+        while True:
+            led = (fresh.join(steps, ["graph_id", "node"])
+                   .groupBy("graph_id", "source", "weight", F.col("dst").alias("node")).agg(F.min(F.col("length") + F.col("step")).alias("length")))
+            if settled is not None:
+                led = led.join(settled, keys, "left_anti")
+            old = pairs.select(*keys, F.col("length").alias("old"))
+            better = cut(led.join(old, keys, "left").where(F.col("old").isNull() | (F.col("length") < F.col("old"))).drop("old"))
+            pairs = cut(pairs.join(better.select(*keys), keys, "left_anti").unionByName(better))
+            fresh = better.where(inside)
+            if not _has_rows(fresh):
+                break
+        pairs.where(inside).withColumn("bucket", F.lit(bucket)).write.mode("append").partitionBy("bucket").parquet(path)
+        written = True
+        pairs = cut(pairs.where(~inside))
+    return spark.read.schema(schema).parquet(path).drop("bucket") if written else pairs

@@ -27,6 +27,11 @@ def test_route_shares(spark):
         found = paths.run_from_sources(nodes, edges, "between", **limit).collect()
         return {(r.graph_id, r.node, k): r[k] for r in found for k in ("value", "squares") if r.value > 1e-9}
 
+    # Long arcs beside short ones, so that pairs are settled over many buckets.
+    far = edges.withColumn("length", F.col("length") * F.when(F.col("dst") % 4 == 0, 40).otherwise(1))
+    for directed in (False, True):
+        one, all_ = (sorted(map(tuple, paths.run_from_sources(nodes, far, "pairs", directed=directed, **limit).collect())) for limit in ({}, {"max_task_arcs": 0}))
+        assert one == all_ and len(one) > 100
     want = shares()
     assert len(want) > 20 and shares(max_task_arcs=0) == pytest.approx(want)
 
