@@ -14,7 +14,7 @@ from floorgraph.llm.paragraph_dedup import repeated_paragraphs
 from floorgraph.llm.posting_lists import nearest_by_cosine
 from floorgraph.llm.quality_scores import document_statistics, quality, train_scorer
 from floorgraph.llm.repeated_windows import remove_repeated_strings
-from floorgraph.llm.sequence_packing import packed, token_pieces
+from floorgraph.llm.sequence_packing import REMEMBERED_WORDS, packed, token_pieces
 from floorgraph.llm.source_mix import mix_sources
 from floorgraph.llm.toxic_spans import examples, toxicity, train_tagger
 from floorgraph.llm.url_filter import judge_urls
@@ -102,9 +102,10 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packed(token_digests(_table(spark, folder, "documents")))
 
 
-def token_digests(docs: DataFrame) -> DataFrame:
+def token_digests(docs: DataFrame, remembered: int = REMEMBERED_WORDS) -> DataFrame:
     """Token pieces of documents with a checksum in place of the ids."""
-    return token_pieces(docs, tokenizer_file()).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return token_pieces(docs, tokenizer_file(), remembered=remembered).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
