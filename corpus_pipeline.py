@@ -55,7 +55,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenize the documents and give their pieces places in sequences of 4096 tokens."""
-    return packed(token_digests(docs))
+    # Workers still hold the words of earlier stages, so they remember fewer here.
+    return packed(token_digests(docs, remembered=150_000))
 
 
 STAGES = [
