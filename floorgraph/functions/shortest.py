@@ -1,4 +1,4 @@
-"""Single-source shortest paths on one component, used inside Spark tasks.
+"""Shortest paths on one component, used inside Spark tasks.
 
 These helpers run in a Python worker on one batch of sources of one
 connected component; Spark decides which batch runs where.  Lengths are
@@ -12,6 +12,10 @@ import math
 
 import numpy as np
 
+UNREACHED = 1 << 62  # longer than any way
+FEW_SOURCES = 8
+MOST_NEIGHBOURS = 32
+
 
 def adjacency(n: int, src: np.ndarray, dst: np.ndarray, length: np.ndarray,
               directed: bool = False, drop_loops: bool = True) -> list:
@@ -111,3 +115,134 @@ def route_shares(adj: list, source: int, level: dict[int, list[tuple[int, ...]]]
                 share[last] += arriving[u] * beyond[last]
     del share[source]
     return share
+
+
+class Distances:
+    """Lengths of the shortest ways from many sources of one component at once.
+
+    Nodes are taken out one by one, those with the fewest neighbours first, and
+    their neighbours get links that replace the ways through them (Geisberger et
+    al., 2008).  All sources then share two sweeps over the nodes, out and back
+    (Delling et al., 2011).  Floor plans have long corridors and few loops, so
+    few links are added.  Nodes that would still have more than
+    ``MOST_NEIGHBOURS`` stay, and each source is searched from among them; for
+    ``FEW_SOURCES`` or less, no node is taken out.
+    """
+
+    def __init__(self, adj: list, sources: int):
+        self.leaving: list[dict[int, int]] = [{} for _ in adj]
+        self.arriving: list[dict[int, int]] = [{} for _ in adj]
+        for u, links in enumerate(adj):
+            for v, length in links:
+                self._link(u, v, length)
+        self.order: list[int] = []
+        if sources > FEW_SOURCES:
+            self._take_out()
+        self.rest = np.setdiff1d(np.arange(len(adj)), self.order)
+
+    def _link(self, u: int, v: int, length: int) -> None:
+        if u != v and length < self.leaving[u].get(v, UNREACHED):
+            self.leaving[u][v] = self.arriving[v][u] = length
+
+    def _take_out(self) -> None:
+        leaving, arriving = self.leaving, self.arriving
+        heap = [(max(len(leaving[v]), len(arriving[v])), v) for v in range(len(leaving))]
+        heapq.heapify(heap)
+        gone = [False] * len(leaving)
+        while heap and heap[0][0] <= MOST_NEIGHBOURS:
+            neighbours, v = heapq.heappop(heap)
+            if gone[v] or neighbours != max(len(leaving[v]), len(arriving[v])):
+                continue
+            gone[v] = True
+            self.order.append(v)
+            for u in arriving[v]:
+                del leaving[u][v]
+            for u in leaving[v]:
+                del arriving[u][v]
+            for u, first in arriving[v].items():
+                for w, second in leaving[v].items():
+                    self._link(u, w, first + second)
+            for u in arriving[v].keys() | leaving[v].keys():
+                heapq.heappush(heap, (max(len(leaving[u]), len(arriving[u])), u))
+
+    def __call__(self, sources: np.ndarray) -> np.ndarray:
+        """Length by node and source, ``UNREACHED`` where there is no way."""
+        away = np.full((len(self.leaving), len(sources)), UNREACHED, np.int64)
+        away[sources, np.arange(len(sources))] = 0
+        for v in self.order:
+            for u, length in self.leaving[v].items():
+                np.minimum(away[u], away[v] + length, out=away[u])
+        if len(self.rest):
+            self._search_rest(away)
+        for v in reversed(self.order):
+            for u, length in self.arriving[v].items():
+                np.minimum(away[v], away[u] + length, out=away[v])
+        return away
+
+    def _search_rest(self, away: np.ndarray) -> None:
+        links: list = [()] * (len(away) + 1)
+        for v in self.rest.tolist():
+            links[v] = tuple(self.leaving[v].items())
+        for i in range(away.shape[1]):
+            known = self.rest[away[self.rest, i] < UNREACHED]
+            links[-1] = tuple(zip(known.tolist(), away[known, i].tolist()))
+            found = dijkstra(links, len(away))
+            del found[len(away)]
+            away[list(found), i] = list(found.values())
+
+
+class RouteShares:
+    """``route_shares`` from many sources of one component at once.
+
+    A step leads over one link that has a length and then a stretch of zero-length
+    links, which may be none.  For all sources together, routes are counted
+    outward in rounds, each with the nodes whose earlier steps are all counted,
+    and shares are summed on the way back (Brandes, 2001).
+    """
+
+    def __init__(self, adj: list):
+        self.level = level_routes(adj)
+        steps = [(u, v, route[-1], length, route[:-1]) for u, links in enumerate(adj) for v, length in links if length > 0
+                 for route in self.level.get(v, ((v,),))]
+        self.start, self.next, self.last, self.length = np.array([s[:4] for s in steps], np.int64).reshape(-1, 4).T
+        self.through = [(i, s[4]) for i, s in enumerate(steps) if s[4]]
+
+    def __call__(self, sources: np.ndarray, away: np.ndarray) -> np.ndarray:
+        """Summed share by source and node; ``away`` comes from ``Distances``."""
+        n, size = len(away), away.size
+        taken = ((away[self.start] + self.length[:, None] == away[self.next]) & (away[self.start] < UNREACHED)).T
+        source, step = np.nonzero(taken)
+        begin, end = source * n + self.start[step], source * n + self.last[step]
+        first = np.r_[0, np.cumsum(np.bincount(begin, minlength=size))]
+        open_ = np.bincount(end, minlength=size)
+        routes, beyond, worth = np.zeros(size), np.zeros(size), np.zeros(size)
+        own = [(i * n, route) for i, s in enumerate(sources.tolist()) for route in self.level.get(s, ((s,),))]
+        np.add.at(routes, [at + route[-1] for at, route in own], 1)
+
+        rounds = []
+        nodes = np.flatnonzero((open_ == 0) & (away.T.ravel() < UNREACHED))
+        while len(nodes):
+            count = first[nodes + 1] - first[nodes]
+            ends = end[np.repeat(first[nodes] - np.cumsum(count) + count, count) + np.arange(count.sum())]
+            np.add.at(routes, ends, np.repeat(routes[nodes], count))
+            np.subtract.at(open_, ends, 1)
+            rounds.append((nodes, count, ends))
+            nodes = np.unique(ends[open_[ends] == 0])
+        if not np.isfinite(routes).all():
+            raise OverflowError("there are too many shortest routes to count")
+        # worth: of one route that ends at a node, its share there and of the ends it leads to
+        for nodes, count, ends in reversed(rounds):
+            beyond[nodes] = np.bincount(np.repeat(np.arange(len(nodes)), count), worth[ends], len(nodes))
+            worth[nodes] = 1 / routes[nodes] + beyond[nodes]
+
+        share = routes * beyond
+        for i, passed in self.through:
+            at = np.flatnonzero(taken[:, i]) * n
+            for v in passed:
+                share[at + v] += routes[at + self.start[i]] * worth[at + self.last[i]]
+        for at, route in own:
+            for v in route[:-1]:
+                share[at + v] += worth[at + route[-1]]
+        share = share.reshape(-1, n)
+        share[np.arange(len(sources)), sources] = 0
+        return share

@@ -2,7 +2,7 @@
 
 Work is split into tasks keyed by ``(graph_id, component, batch)``: each task
 holds one batch of sources plus the arcs of their connected component and
-runs Dijkstra from each source.  Batches are sized so that a task emits at
+searches from all of them at once.  Batches are sized so that a task emits at
 most ``pairs_per_task`` source-target pairs, and the summing modes fold the
 pairs into per-node partial sums inside the task (a map-side combine), so
 the shuffle carries O(nodes x batches) rows instead of O(nodes^2).
@@ -14,26 +14,28 @@ their distances come from a distributed relaxation in buckets of distance
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from floorgraph import config
-from floorgraph.functions.shortest import adjacency, dijkstra, level_routes, route_shares
+from floorgraph.functions.shortest import UNREACHED, Distances, RouteShares, adjacency, dijkstra
 from floorgraph.operators.routes import spread_route_shares
 from floorgraph.session import cut, task_partitions, work_path
 
 PAIRS_PER_TASK = 4_000_000
+CELLS = 1_000_000  # nodes and arcs, times sources, that are searched at once
 MAX_TASK_ARCS = 5_000_000
 BUCKET_STEPS = 8  # width of a bucket of distances, in arcs of usual length
 
 _PAIRS = T.StructType([
     T.StructField("graph_id", T.LongType()), T.StructField("source", T.LongType()),
     T.StructField("node", T.LongType()), T.StructField("length", T.LongType())])
+_PLACES = T.StructType([
+    T.StructField("graph_id", T.LongType()), T.StructField("sx", T.DoubleType()), T.StructField("sy", T.DoubleType()),
+    T.StructField("tx", T.DoubleType()), T.StructField("ty", T.DoubleType()), T.StructField("length", T.LongType())])
 _SUMS = T.StructType([
     T.StructField("graph_id", T.LongType()), T.StructField("node", T.LongType()),
     T.StructField("total", T.LongType()), T.StructField("reached", T.LongType())])
@@ -49,77 +51,78 @@ _FARNESS = T.StructType([
 
 
 def _kernel(mode: str, directed: bool, cutoff: float | None, seconds: int, units: int):
-    """Build the per-task function for ``cogroup(...).applyInPandas``."""
+    """Build the per-task function for ``cogroup(...).applyInArrow``."""
 
     def run(key, left, right):
-        graph_id = int(key[0])
-        sources = left[left["role"] == "source"]
-        targets = left[left["role"] == "target"]
-        ids = np.unique(np.concatenate([right["src"].to_numpy(np.int64), right["dst"].to_numpy(np.int64),
-                                        left["node_id"].to_numpy(np.int64)]))
-        index = {int(v): i for i, v in enumerate(ids.tolist())}
+        graph_id = key[0].as_py()
+        left = {c: left[c].to_numpy() for c in left.column_names}
+        right = {c: right[c].to_numpy() for c in ("src", "dst", "length")}
+        ids = np.unique(np.concatenate([right["src"], right["dst"], left["node_id"]]))
         n = len(ids)
-        src = np.searchsorted(ids, right["src"].to_numpy(np.int64))
-        dst = np.searchsorted(ids, right["dst"].to_numpy(np.int64))
-        adj = adjacency(n, src, dst, right["length"].to_numpy(np.int64), directed=directed)
+        src, dst, place = (np.searchsorted(ids, x) for x in (right["src"], right["dst"], left["node_id"]))
+        adj = adjacency(n, src, dst, right["length"], directed=directed)
+        is_source = left["role"] == "source"
+        every, weights = place[is_source], left["weight"][is_source]
         is_target = None
-        if len(targets):
+        if not is_source.all():
             is_target = np.zeros(n, dtype=bool)
-            is_target[[index[int(t)] for t in targets["node_id"].tolist()]] = True
-        level = level_routes(adj) if mode == "between" else {}
-        out_a, out_b, out_c = [], [], []
-        if mode in ("sums", "within", "between"):
-            acc_total = np.zeros(n, dtype=np.int64) if mode != "between" else np.zeros(n, dtype=np.float64)
-            acc_count = np.zeros(n, dtype=np.int64)
-            squares = np.zeros(n)
-        for s, wgt in zip(sources["node_id"].tolist(), sources["weight"].tolist()):
-            s_local = index[int(s)]
-            if mode == "between":
-                for v, d in route_shares(adj, s_local, level).items():
-                    acc_total[v] += d
-                    squares[v] += d * d
-                continue
-            # one unit more than the cutoff allows; the exact test follows
-            dist = dijkstra(adj, s_local, cutoff * units / seconds + 1 if mode == "within" else math.inf)
-            if mode == "farness":
-                out_a.append(int(s))
-                out_b.append(sum(dist.values()))
-                out_c.append(max(dist.values()))
-            elif mode == "pairs":
-                for v, d in dist.items():
-                    if is_target is None or is_target[v]:
-                        out_a.append(int(s))
-                        out_b.append(int(ids[v]))
-                        out_c.append(d)
-            elif mode == "sums":
+            is_target[place[~is_source]] = True
+        if mode == "within":
+            within = np.zeros(n, dtype=np.int64)
+            for s in every.tolist():
+                # one unit more than the cutoff allows; the exact test follows
+                dist = dijkstra(adj, s, cutoff * units / seconds + 1)
                 vs = np.fromiter(dist.keys(), dtype=np.int64, count=len(dist))
                 ds = np.fromiter(dist.values(), dtype=np.int64, count=len(dist))
-                acc_total[vs] += ds * int(wgt)
-                acc_count[vs] += 1
+                within[vs[(ds * seconds) / units <= cutoff]] += 1
+            keep = (within > 0) if is_target is None else is_target & (within > 0)
+            return pa.table({"graph_id": np.full(int(keep.sum()), graph_id, dtype=np.int64),
+                                 "node": ids[keep], "within": within[keep]})
+        distances = Distances(adj, len(every))
+        shares = RouteShares(adj) if mode == "between" else None
+        total, reached = np.zeros(n, dtype=np.int64), np.zeros(n, dtype=np.int64)
+        value, squares = np.zeros(n), np.zeros(n)
+        out = []
+        step = max(1, CELLS // (n + 2 * len(src)))
+        for at in range(0, len(every), step):
+            some = every[at:at + step]
+            away = distances(some)
+            if mode == "between":
+                share = shares(some, away)
+                value += share.sum(axis=0)
+                squares += (share * share).sum(axis=0)
+                continue
+            met = away < UNREACHED
+            if mode == "sums":
+                total += np.where(met, away, 0) @ weights[at:at + step]
+                reached += met.sum(axis=1)
+            elif mode == "farness":
+                known = np.where(met, away, 0)
+                out.append((ids[some], known.sum(axis=0), known.max(axis=0)))
             else:
-                vs = np.fromiter(dist.keys(), dtype=np.int64, count=len(dist))
-                ds = np.fromiter(dist.values(), dtype=np.int64, count=len(dist))
-                ok = (ds * seconds) / units <= cutoff
-                acc_count[vs[ok]] += 1
+                source, node = np.nonzero(met.T if is_target is None else met.T & is_target)
+                out.append((some[source], node, away[node, source]))
+        if out:
+            a, b, c = (np.concatenate(x) for x in zip(*out, strict=True))
+        else:
+            a = b = c = np.zeros(0, dtype=np.int64)
         if mode == "pairs":
-            return pd.DataFrame({"graph_id": np.full(len(out_a), graph_id, dtype=np.int64),
-                                 "source": np.asarray(out_a, dtype=np.int64),
-                                 "node": np.asarray(out_b, dtype=np.int64),
-                                 "length": np.asarray(out_c, dtype=np.int64)})
+            return pa.table({"graph_id": np.full(len(a), graph_id, dtype=np.int64), "source": ids[a], "node": ids[b], "length": c})
+        if mode == "places":
+            x, y = np.zeros(n), np.zeros(n)
+            x[place], y[place] = left["x"], left["y"]
+            return pa.table({"graph_id": np.full(len(a), graph_id, dtype=np.int64),
+                                 "sx": x[a], "sy": y[a], "tx": x[b], "ty": y[b], "length": c})
         if mode == "farness":
-            return pd.DataFrame({"graph_id": np.full(len(out_a), graph_id, dtype=np.int64), "node": out_a, "total": out_b, "farthest": out_c})
+            return pa.table({"graph_id": np.full(len(a), graph_id, dtype=np.int64), "node": a, "total": b, "farthest": c})
         keep = np.ones(n, dtype=bool) if is_target is None else is_target
         if mode == "sums":
-            keep = keep & (acc_count > 0)
-            return pd.DataFrame({"graph_id": np.full(int(keep.sum()), graph_id, dtype=np.int64),
-                                 "node": ids[keep], "total": acc_total[keep], "reached": acc_count[keep]})
-        if mode == "within":
-            keep = keep & (acc_count > 0)
-            return pd.DataFrame({"graph_id": np.full(int(keep.sum()), graph_id, dtype=np.int64),
-                                 "node": ids[keep], "within": acc_count[keep]})
-        keep = keep & (acc_total != 0)
-        return pd.DataFrame({"graph_id": np.full(int(keep.sum()), graph_id, dtype=np.int64),
-                             "node": ids[keep], "value": acc_total[keep], "squares": squares[keep]})
+            keep = keep & (reached > 0)
+            return pa.table({"graph_id": np.full(int(keep.sum()), graph_id, dtype=np.int64),
+                                 "node": ids[keep], "total": total[keep], "reached": reached[keep]})
+        keep = keep & (value != 0)
+        return pa.table({"graph_id": np.full(int(keep.sum()), graph_id, dtype=np.int64),
+                             "node": ids[keep], "value": value[keep], "squares": squares[keep]})
 
     return run
 
@@ -153,6 +156,8 @@ def run_from_sources(nodes: DataFrame, arcs: DataFrame, mode: str, *, directed:
     used unless ``directed``).  Modes:
 
     * ``pairs``: ``graph_id, source, node, length`` for every reached target.
+    * ``places``: the same with coordinates, ``graph_id, sx, sy, tx, ty, length``,
+      so that the pairs need no join; ``nodes`` has ``x, y`` too.
     * ``sums``: ``graph_id, node, total, reached``: per target, the sum of
       ``weight * length`` over sources reaching it and how many do.
     * ``within``: ``graph_id, node, within``: sources within ``cutoff`` seconds.
@@ -166,30 +171,31 @@ def run_from_sources(nodes: DataFrame, arcs: DataFrame, mode: str, *, directed:
     small = plan.where(F.col("arcs") <= max_task_arcs).select("graph_id", "component", "batches")
     large = plan.where(F.col("arcs") > max_task_arcs).select("graph_id", "component")
 
+    place = ["x", "y"] if mode == "places" else []
     src_rows = (nodes.where("is_source").join(small, ["graph_id", "component"])
                 .select("graph_id", "component",
                         F.pmod(F.xxhash64("node_id"), F.col("batches")).alias("batch"),
                         "node_id", F.coalesce(F.col("weight"), F.lit(1)).cast("long").alias("weight"),
-                        F.lit("source").alias("role")))
+                        F.lit("source").alias("role"), *place))
     left = src_rows
     batch_list = small.select("graph_id", "component",
                               F.explode(F.sequence(F.lit(0), F.col("batches") - 1)).alias("batch"))
-    if not targets_all:
-        tgt_rows = (nodes.where("is_target").join(batch_list, ["graph_id", "component"])
+    if place or not targets_all:
+        tgt_rows = (nodes.where(F.lit(True) if targets_all else F.col("is_target")).join(batch_list, ["graph_id", "component"])
                     .select("graph_id", "component", F.col("batch").cast("long").alias("batch"), "node_id",
-                            F.lit(0).cast("long").alias("weight"), F.lit("target").alias("role")))
+                            F.lit(0).cast("long").alias("weight"), F.lit("target").alias("role"), *place))
         left = left.unionByName(tgt_rows)
     right = arcs_c.join(batch_list, ["graph_id", "component"]).select(
         "graph_id", "component", F.col("batch").cast("long").alias("batch"), "src", "dst", "length")
     left = left.withColumn("batch", F.col("batch").cast("long"))
-    schema = {"pairs": _PAIRS, "sums": _SUMS, "within": _WITHIN, "between": _BETWEEN, "farness": _FARNESS}[mode]
+    schema = {"pairs": _PAIRS, "places": _PLACES, "sums": _SUMS, "within": _WITHIN, "between": _BETWEEN, "farness": _FARNESS}[mode]
     fn = _kernel(mode, directed, cutoff, seconds, units)
     keys = ["graph_id", "component", "batch"]
     # Fresh attribute ids: both sides derive from ``nodes``.
     parts = task_partitions(nodes.sparkSession)
     left = left.select([F.col(c).alias(c) for c in left.columns]).repartition(parts, *keys)
     right = right.select([F.col(c).alias(c) for c in right.columns]).repartition(parts, *keys)
-    result = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(fn, schema)
+    result = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(fn, schema)
     if mode in ("sums", "within", "between"):
         # Fold the per-batch partial sums of each node.
         if mode == "sums":
@@ -216,6 +222,11 @@ def run_from_sources(nodes: DataFrame, arcs: DataFrame, mode: str, *, directed:
         extra = pairs.groupBy("graph_id", F.col("source").alias("node")).agg(F.sum("length").alias("total"), F.max("length").alias("farthest"))
     elif mode == "pairs":
         extra = pairs.select("graph_id", "source", "node", "length")
+    elif mode == "places":
+        ends = [big_nodes.select("graph_id", F.col("node_id").alias(end), F.col("x").alias(f"{c}x"), F.col("y").alias(f"{c}y"))
+                for end, c in (("source", "s"), ("node", "t"))]
+        extra = pairs.join(ends[0], ["graph_id", "source"]).join(ends[1], ["graph_id", "node"]).select(
+            "graph_id", "sx", "sy", "tx", "ty", "length")
     elif mode == "sums":
         extra = pairs.groupBy("graph_id", "node").agg(
             F.sum(F.col("length") * F.col("weight")).alias("total"), F.count(F.lit(1)).alias("reached"))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from floorgraph.functions.shortest import dijkstra, level_routes, route_shares
+from floorgraph.functions.shortest import UNREACHED, Distances, RouteShares, dijkstra, level_routes, route_shares
 from floorgraph.operators import paths
 from floorgraph.plans import stored_graphs as sg
 from tests.brute import make_graphs, write_tables
@@ -49,6 +50,17 @@ def test_shares_with_zero_length_links(seed):
         assert route_shares(adj, source, level_routes(adj)) == pytest.approx(listed_shares(adj, source))
 
 
+@pytest.mark.parametrize("seed", range(40))
+def test_all_sources_at_once(seed):
+    adj = random_links(seed)
+    every = np.arange(len(adj))
+    for sources in (0, 100):  # without and with nodes taken out
+        away = Distances(adj, sources)(every)
+        assert [{v: d for v, d in enumerate(row) if d < UNREACHED} for row in away.T.tolist()] == [dijkstra(adj, s) for s in every.tolist()]
+    for source, shares in enumerate(RouteShares(adj)(every, away).tolist()):
+        assert {v: s for v, s in enumerate(shares) if s > 1e-9} == pytest.approx({v: s for v, s in listed_shares(adj, source).items() if s})
+
+
 def test_two_nodes_at_one_place_share_alike():
     adj = [[(1, 1), (2, 1)], [(0, 1), (2, 0)], [(0, 1), (1, 0)]]
     assert route_shares(adj, 0, level_routes(adj)) == {1: 0.5, 2: 0.5}
