@@ -90,3 +90,10 @@ def test_dijkstra_takes_the_shorter_way_round():
     links = [[(1, 5), (2, 1)], [(0, 5), (2, 1)], [(0, 1), (1, 1)]]
     assert dijkstra(links, 0) == {0: 0, 1: 2, 2: 1}
     assert dijkstra(links, 0, limit=1) == {0: 0, 2: 1}
+
+
+def test_pairs_get_their_coordinates_without_a_join(spark, tmp_path):
+    folder = write_tables(tmp_path / "graphs", *make_graphs(5, graphs=2, max_nodes=9))
+    for job in (sg.shortest_path_distances, sg.directed_shortest_paths):
+        plan = job(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join" not in plan.split("FlatMapCoGroupsInArrow")[0]
