@@ -6,7 +6,7 @@ import datetime as dt
 import itertools
 
 from floorgraph.operators import drawing as dr
-from floorgraph.plans import drawings, logs
+from floorgraph.plans import drawings, logs, walk_graphs
 from floorgraph.sources.staging import stage
 
 LINES = "upload_id long, gid long, layer string, subclasses string, extendeden string, linetype string, entityhand string, text string, geom array<array<struct<x: double, y: double>>>"
@@ -40,6 +40,13 @@ def test_a_repaired_feature_leaves_quarantine(spark, tmp_path):
     assert keys("quarantine") == {(2, 1)} and keys("lines") == {(1, 1), (1, 2)} and keys("points") == set()
 
 
+def test_drawings_with_very_many_storeys(spark, tmp_path):
+    lines = [line(u, i, [SQUARE], f"P{i} superfici attuali perimetro") for u, n in ((1, 1030), (2, 10)) for i in range(n)]
+    spark.createDataFrame(lines, LINES).write.parquet(f"{tmp_path}/cad_lines.parquet")
+    spark.createDataFrame([], POINTS).write.parquet(f"{tmp_path}/cad_points.parquet")
+    assert walk_graphs.drawing_site_room_to_room(spark, str(tmp_path)).collect() == []
+
+
 def test_storeys_and_plans_that_lost_their_rooms(spark, tmp_path):
     def folder(name, lines, action):
         path = tmp_path / name
