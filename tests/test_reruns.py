@@ -44,6 +44,8 @@ def test_drawings_with_very_many_storeys(spark, tmp_path):
     lines = [line(u, i, [SQUARE], f"P{i} superfici attuali perimetro") for u, n in ((1, 1030), (2, 10)) for i in range(n)]
     spark.createDataFrame(lines, LINES).write.parquet(f"{tmp_path}/cad_lines.parquet")
     spark.createDataFrame([], POINTS).write.parquet(f"{tmp_path}/cad_points.parquet")
+    graph = walk_graphs.drawing_to_walk_graph(spark, str(tmp_path)).select("graph_id", "upload_id", "layer").collect()
+    assert len({r.graph_id for r in graph}) == len(graph) == 1040
     assert walk_graphs.drawing_site_room_to_room(spark, str(tmp_path)).collect() == []
 
 
