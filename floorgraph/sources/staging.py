@@ -2,10 +2,11 @@
 
 Exact repeated rows are dropped, empty attribute strings become NULL and
 every feature gets a status: ``ok`` or the first reason it cannot be used.
-Staged and quarantined rows are written partitioned by ``upload_id`` with
-dynamic partition overwrite, so re-running an upload replaces its rows.  An
-upload that has no rows in one of the tables gets one with a null ``gid``
-there, which takes the place of rows from an earlier run.
+Staged and quarantined rows are written in ``GROUPS`` partitions of uploads with
+dynamic partition overwrite.  Re-running an upload replaces its rows; other
+uploads of its partition are written again as they were.  An upload that has
+no rows in one of the tables gets one with a null ``gid`` there, so that its
+partition is written even if nothing else is left in it.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floorgraph.sources.versions import read_if_there
+
 ATTRIBUTES = ("layer", "subclasses", "extendeden", "linetype", "entityhand", "text")
 
 
@@ -56,6 +59,7 @@ def classify(lines: DataFrame, points: DataFrame) -> tuple[DataFrame, DataFrame]
 
 
 ROWS_PER_FILE = 1_000_000
+GROUPS = 64
 
 
 def write_partitioned(df: DataFrame, path: str, keys: tuple, spread_by: str,
@@ -77,9 +81,14 @@ def write_partitioned(df: DataFrame, path: str, keys: tuple, spread_by: str,
      .partitionBy(*keys).parquet(path))
 
 
-def write_by_upload(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write features partitioned by upload, spreading large uploads over several files."""
-    write_partitioned(df, path, ("upload_id",), "gid", rows_per_file)
+def write_by_upload(df: DataFrame, path: str, delivered: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write the features of the ``delivered`` uploads in place of their earlier ones."""
+    group = F.pmod(F.xxhash64("upload_id"), F.lit(GROUPS)).cast("int")
+    rows, before = df.withColumn("upload_group", group), read_if_there(df.sparkSession, path)
+    if before is not None:
+        others = before.join(delivered.select(group.alias("upload_group")).distinct(), "upload_group", "left_semi")
+        rows = rows.unionByName(others.join(delivered, "upload_id", "left_anti"))
+    write_partitioned(rows, path, ("upload_group",), "gid", rows_per_file)
 
 
 def stage(lines: DataFrame, points: DataFrame, out_dir: str) -> DataFrame:
@@ -95,7 +104,7 @@ def stage(lines: DataFrame, points: DataFrame, out_dir: str) -> DataFrame:
 
     def write(df: DataFrame, name: str) -> None:
         without = delivered.join(df.select("upload_id").distinct(), "upload_id", "left_anti")
-        write_by_upload(df.unionByName(without, allowMissingColumns=True), f"{out_dir}/{name}")
+        write_by_upload(df.unionByName(without, allowMissingColumns=True), f"{out_dir}/{name}", delivered)
 
     write(l.where(F.col("status") == "ok").drop("status"), "lines")
     write(p.where(F.col("status") == "ok").drop("status"), "points")

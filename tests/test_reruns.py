@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+from pathlib import Path
 
 from floorgraph.operators import drawing as dr
 from floorgraph.plans import drawings, logs, walk_graphs
-from floorgraph.sources.staging import stage
+from floorgraph.sources.staging import GROUPS, stage
 
 LINES = "upload_id long, gid long, layer string, subclasses string, extendeden string, linetype string, entityhand string, text string, geom array<array<struct<x: double, y: double>>>"
 POINTS = LINES.replace("array<array<struct<x: double, y: double>>>", "struct<x: double, y: double>")
@@ -40,6 +41,16 @@ def test_a_repaired_feature_leaves_quarantine(spark, tmp_path):
     assert keys("quarantine") == {(2, 1)} and keys("lines") == {(1, 1), (1, 2)} and keys("points") == set()
 
 
+def test_many_uploads_share_folders(spark, tmp_path):
+    out = str(tmp_path / "staged")
+    points = spark.createDataFrame([], POINTS)
+    stage(spark.createDataFrame([line(u, 1, [SQUARE]) for u in range(3 * GROUPS)], LINES), points, out)
+    stage(spark.createDataFrame([line(5, 2, [SQUARE])], LINES), points, out)
+    kept = {(r.upload_id, r.gid) for r in spark.read.parquet(f"{out}/lines").collect()}
+    assert kept == {(u, 2 if u == 5 else 1) for u in range(3 * GROUPS)}
+    assert len(list(Path(out, "lines").glob("*=*"))) <= GROUPS
+
+
 def test_drawings_with_very_many_storeys(spark, tmp_path):
     lines = [line(u, i, [SQUARE], f"P{i} superfici attuali perimetro") for u, n in ((1, 1030), (2, 10)) for i in range(n)]
     spark.createDataFrame(lines, LINES).write.parquet(f"{tmp_path}/cad_lines.parquet")
