@@ -9,6 +9,7 @@ from pathlib import Path
 from floorgraph.operators import drawing as dr
 from floorgraph.plans import drawings, logs, walk_graphs
 from floorgraph.sources.staging import GROUPS, stage
+from floorgraph.sources.versions import publish, written_files
 
 LINES = "upload_id long, gid long, layer string, subclasses string, extendeden string, linetype string, entityhand string, text string, geom array<array<struct<x: double, y: double>>>"
 POINTS = LINES.replace("array<array<struct<x: double, y: double>>>", "struct<x: double, y: double>")
@@ -51,6 +52,14 @@ def test_many_uploads_share_folders(spark, tmp_path):
     assert len(list(Path(out, "lines").glob("*=*"))) <= GROUPS
 
 
+def test_files_are_listed_unopened(spark, tmp_path):
+    publish(spark, str(tmp_path), ("layer",), table=spark.createDataFrame([(1, "P 1"), (2, "P 2")], "id long, layer string"))
+    for file in tmp_path.glob("version-*/table/*/*.parquet"):
+        file.write_bytes(b"not a table")  # made up: a damaged file
+        (file.parent / f".{file.name}.crc").unlink(missing_ok=True)
+    assert sorted((r.layer, r.file.endswith(".parquet")) for r in written_files(spark, str(tmp_path)).collect()) == [("P 1", True), ("P 2", True)]
+
+
 def test_drawings_with_very_many_storeys(spark, tmp_path):
     lines = [line(u, i, [SQUARE], f"P{i} superfici attuali perimetro") for u, n in ((1, 1030), (2, 10)) for i in range(n)]
     spark.createDataFrame(lines, LINES).write.parquet(f"{tmp_path}/cad_lines.parquet")
