@@ -4,8 +4,8 @@ Packing looks at the number of pieces of each length only, which is a table of
 at most ``capacity`` rows however large the corpus is.  A configuration linear
 program over that histogram is solved by multiplicative weights: lengths that
 are not yet placed weigh more, and a knapsack dynamic program finds the filling
-of one sequence that is worth most.  The solution is rounded down to whole
-sequences, and the pieces left over are placed by best fit.
+of one sequence that is worth most.  The solution is rounded to whole sequences
+with some room left, which best fit closes with the other pieces.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 import bisect
 import functools
 import math
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,10 @@ from floorgraph.llm.near_duplicates import saved
 from floorgraph.llm.parts import shuffle_partitions
 
 REMEMBERED_WORDS = 400_000
+STEPS = 256  # lengths that the linear program tells apart
+FILLED, SMALL = 0.85, 3  # how full it makes sequences, and the steps of pieces that it leaves for the last gaps
+SPARED = (0.35, 0.5, 0.65, 0.8)  # shares of all other pieces that it leaves too, the first that costs no sequence
+COVERED = 3
 Filling = tuple[tuple[int, int], ...]  # (length, copies) of the pieces in one sequence
 
 
@@ -131,25 +137,28 @@ def most_valuable(lengths: np.ndarray, values: np.ndarray, capacity: int) -> dic
     return copies
 
 
-def linear_program(lengths: np.ndarray, counts: np.ndarray, capacity: int, rounds: int, rate: float) -> list[
-        tuple[dict[int, int], float]]:
-    """Fractional uses of fillings that place no length more often than it occurs."""
+def linear_program(lengths: np.ndarray, counts: np.ndarray, capacity: int, rate: float = 4.0) -> list[tuple[dict[int, int], float]]:
+    """Fractional uses of fillings that place each length about as often as it occurs.
+
+    Rounds go on until pieces are placed ``COVERED`` times over on
+    average, and all uses are scaled down by that.
+    """
     covered = np.zeros(len(lengths))
-    uses: list[tuple[dict[int, int], float]] = []
-    for _ in range(rounds):
+    uses: dict[tuple, float] = {}
+    while counts @ covered < COVERED * counts.sum():
         # a placed share makes a length cheaper; the value per token is what the program's dual says
-        values = lengths * np.exp(-rate * covered)
+        values = lengths * np.exp(-rate * (covered - covered.min()))
         copies = most_valuable(lengths, values, capacity)
         which, number = np.array(list(copies)), np.array(list(copies.values()))
-        times = float((counts[which] / number).min()) / 4
+        times = float((counts[which] / number).min())
         covered[which] += times * number / counts[which]
-        uses.append((copies, times))
-    most = max(1.0, covered.max(initial=0))
-    return [(copies, times / most) for copies, times in uses]
+        filling = tuple(sorted(copies.items()))
+        uses[filling] = uses.get(filling, 0.0) + times
+    return [(dict(filling), times * counts.sum() / (counts @ covered)) for filling, times in uses.items()]
 
 
-def best_fit(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[Filling, int]]:
-    """Best-fit decreasing over a histogram; equal sequences are handled together."""
+def best_fit(lengths: np.ndarray, counts: np.ndarray, capacity: int, begun: Iterable[tuple[Filling, int]] = ()) -> list[tuple[Filling, int]]:
+    """Best-fit decreasing over a histogram, into sequences already begun and new ones; equal sequences are handled together."""
     by_room: dict[int, list[list]] = {}
     rooms: list[int] = []
 
@@ -159,6 +168,8 @@ def best_fit(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[tup
             bisect.insort(rooms, room)
         by_room[room].append([filling, number])
 
+    for filling, number in begun:
+        put(filling, number, capacity - sum(length * copies for length, copies in filling))
     for length, left in zip(lengths[::-1].tolist(), counts[::-1].tolist(), strict=True):
         while left:
             at = bisect.bisect_left(rooms, length)
@@ -182,18 +193,70 @@ def best_fit(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[tup
     return [(filling, number) for groups in by_room.values() for filling, number in groups]
 
 
-def fillings(lengths: np.ndarray, counts: np.ndarray, capacity: int, rounds: int = 120, rate: float = 4.0) -> list[
-        tuple[Filling, int]]:
-    """How many sequences to fill in which way so that every piece has its place."""
-    left = counts.copy()
-    out: list[tuple[Filling, int]] = []
-    for copies, times in linear_program(lengths, counts, capacity, rounds, rate) if len(lengths) else []:
-        if whole := min(math.floor(times), *(int(left[i]) // n for i, n in copies.items())):
+def _with_lengths(slots: list[list[list[int]]]) -> Iterator[tuple[Filling, int]]:
+    """Fillings from one list of ``[length, pieces]`` for each place in them; all lists have equally many pieces."""
+    while slots[0]:
+        number = min(runs[-1][1] for runs in slots)
+        yield tuple(Counter(runs[-1][0] for runs in slots).items()), number
+        for runs in slots:
+            runs[-1][1] -= number
+            if not runs[-1][1]:
+                runs.pop()
+
+
+def program_fillings(lengths: np.ndarray, counts: np.ndarray, capacity: int, spared: float) -> list[tuple[Filling, int]]:
+    """Sequences that the linear program fills up to ``FILLED``, without the share ``spared`` of each length.
+
+    The program sees lengths rounded up to steps of the capacity.
+    """
+    step = -(-capacity // STEPS)
+    room = int(capacity * FILLED) // step
+    kinds = -(-lengths // step)
+    stock: dict[int, list[list[int]]] = {}
+    for kind, length, count in zip(kinds.tolist(), lengths.tolist(), (counts - np.ceil(counts * spared).astype(np.int64)).tolist(), strict=True):
+        if SMALL < kind <= room and count:
+            stock.setdefault(kind, []).append([length, count])
+    sizes = np.array(sorted(stock), np.int64)
+    amount = np.array([sum(n for _, n in stock[k]) for k in sizes.tolist()], np.int64)
+    left, begun = amount.copy(), []
+
+    def taken(kind: int, number: int) -> list[list[int]]:
+        runs = []
+        while number:
+            length, there = stock[kind][-1]
+            runs.append([length, min(there, number)])
+            number -= runs[-1][1]
+            stock[kind][-1][1] -= runs[-1][1]
+            if not stock[kind][-1][1]:
+                stock[kind].pop()
+        return runs
+
+    for copies, times in linear_program(sizes, amount, room) if len(sizes) else []:
+        if whole := min(math.ceil(times), *(int(left[i]) // n for i, n in copies.items())):
             for i, n in copies.items():
                 left[i] -= n * whole
-            out.append((tuple((int(lengths[i]), n) for i, n in copies.items()), whole))
-    rest = left > 0
-    return out + best_fit(lengths[rest], left[rest], capacity)
+            begun += _with_lengths([taken(int(sizes[i]), whole) for i, n in copies.items() for _ in range(n)])
+    return begun
+
+
+def fillings(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[Filling, int]]:
+    """How many sequences to fill in which way so that every piece has its place.
+
+    Best fit closes the sequences of the linear program with the pieces left
+    over.  Where these don't suffice to fill all gaps, the program leaves more.
+    """
+    alone = best_fit(lengths, counts, capacity)
+    for spared in SPARED:
+        begun = program_fillings(lengths, counts, capacity, spared)
+        left = dict(zip(lengths.tolist(), counts.tolist(), strict=True))
+        for filling, number in begun:
+            for length, copies in filling:
+                left[length] -= copies * number
+        rest = np.array(list(left.values()), np.int64)
+        found = best_fit(lengths[rest > 0], rest[rest > 0], capacity, begun)
+        if sum(number for _, number in found) <= sum(number for _, number in alone):
+            return found
+    return alone
 
 
 def packed(pieces: DataFrame, capacity: int = 4096) -> DataFrame:

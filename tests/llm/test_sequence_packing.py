@@ -9,7 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from floorgraph.llm.sequence_packing import fillings, most_valuable, packed, token_pieces
+from floorgraph.llm.sequence_packing import SPARED, best_fit, fillings, most_valuable, packed, program_fillings, token_pieces
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -57,6 +57,17 @@ def test_fillings_place_every_piece(seed):
     assert total <= 1.03 * fewest(lengths, counts, capacity) + 2
 
 
+@pytest.mark.parametrize("pieces", [30_000, 300_000])
+def test_program_places_a_large_share(pieces):
+    drawn = np.random.default_rng(1).lognormal(6, 0.9, pieces).astype(int) + 1
+    lengths, counts = np.unique(np.minimum(drawn, 4096), return_counts=True)
+    placed = sum(number * sum(n for _, n in filling) for filling, number in program_fillings(lengths, counts, 4096, SPARED[0]))
+    assert placed > pieces / 2
+    total = sum(number for _, number in fillings(lengths, counts, 4096))
+    assert total <= sum(number for _, number in best_fit(lengths, counts, 4096))
+    assert total <= 1.001 * (lengths * counts).sum() / 4096 + 1
+
+
 def test_knapsack_against_trying_all():
     lengths, values = np.array([3, 5, 7]), np.array([2.0, 4.1, 5.9])
     best = max(a * 2 + b * 4.1 + c * 5.9 for a in range(7) for b in range(5) for c in range(4) if 3 * a + 5 * b + 7 * c <= 20)
