@@ -207,8 +207,11 @@ class RouteShares:
         self.start, self.next, self.last, self.length = np.array([s[:4] for s in steps], np.int64).reshape(-1, 4).T
         self.through = [(i, s[4]) for i, s in enumerate(steps) if s[4]]
 
-    def __call__(self, sources: np.ndarray, away: np.ndarray) -> np.ndarray:
-        """Summed share by source and node; ``away`` comes from ``Distances``."""
+    def __call__(self, sources: np.ndarray, away: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        """Summed share by source and node; ``away`` comes from ``Distances``.
+
+        Routes count as often as the node where they end has ``weights``, or once.
+        """
         n, size = len(away), away.size
         taken = ((away[self.start] + self.length[:, None] == away[self.next]) & (away[self.start] < UNREACHED)).T
         source, step = np.nonzero(taken)
@@ -230,10 +233,11 @@ class RouteShares:
             nodes = np.unique(ends[open_[ends] == 0])
         if not np.isfinite(routes).all():
             raise OverflowError("there are too many shortest routes to count")
+        weights = np.ones(n) if weights is None else weights
         # worth: of one route that ends at a node, its share there and of the ends it leads to
         for nodes, count, ends in reversed(rounds):
             beyond[nodes] = np.bincount(np.repeat(np.arange(len(nodes)), count), worth[ends], len(nodes))
-            worth[nodes] = 1 / routes[nodes] + beyond[nodes]
+            worth[nodes] = weights[nodes % n] / routes[nodes] + beyond[nodes]
 
         share = routes * beyond
         for i, passed in self.through:
