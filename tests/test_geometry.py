@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from floorgraph.functions import geometry as geo
-from floorgraph.operators.drawing import points_in_polygons
+from floorgraph.operators.drawing import points_in_polygons, room_centroids
 
 POINT = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
 RING = T.ArrayType(POINT)
@@ -43,6 +43,13 @@ def test_centroid_far_from_origin(spark):
     assert (c.x, c.y) == pytest.approx((3_000_001.5, 5_000_001.0), abs=1e-6)
 
 
+def test_centroid_sums_an_outline_once(spark):
+    rooms = spark.createDataFrame([(1, "P0", 1, ring(L_SHAPE))], "upload_id long, layer string, gid long, ring array<struct<x: double, y: double>>")
+    found = room_centroids(rooms)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("aggregate(") == 1
+    assert found.first()[3:] == pytest.approx((1.5, 1.0))
+
+
 def test_inside_excludes_boundary(spark):
     schema = T.StructType([T.StructField("p", POINT), T.StructField("ring", RING)])
     sq = ring([(0, 0), (2, 0), (2, 2), (0, 2), (0, 0)])
