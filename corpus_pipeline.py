@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorgraph.llm.near_duplicates import near_duplicates, saved
-from floorgraph.llm.paragraph_dedup import repeated_paragraphs, without_paragraphs
+from floorgraph.llm.paragraph_dedup import repeated_text, without_paragraphs
 from floorgraph.llm.queries import MIX_SHARE, MIX_WEIGHTS, token_digests
 from floorgraph.llm.sequence_packing import packed
 from floorgraph.llm.source_mix import mix_sources, mixed_documents
@@ -44,8 +44,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_repeated_paragraphs(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take paragraphs out of documents if an earlier document has one like them."""
-    return _with_new_text(without_paragraphs(docs, repeated_paragraphs(docs)))
+    """Take paragraphs out of documents if an earlier document has one like them, and long passages that it has too."""
+    return _with_new_text(without_paragraphs(docs, repeated_text(docs)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

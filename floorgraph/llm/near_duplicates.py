@@ -17,12 +17,14 @@ bands makes as rare as wanted.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,6 +63,24 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a function that works like ``saved``; the tables it wrote are removed at the end."""
+    made = []
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        made.append(work_path(spark, name))
+        df.write.parquet(made[-1])
+        return spark.read.schema(df.schema).parquet(made[-1])
+
+    try:
+        yield save
+    finally:
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def signatures(texts: DataFrame, banding: Banding) -> DataFrame:
     """Put in place of ``text``: set size, a digest of the set, band keys and one byte of every minimum.
 
@@ -170,29 +190,16 @@ def _across_components(members: DataFrame, banding: Banding) -> DataFrame:
             .groupBy("bucket", "low", "high").applyInArrow(compare, "u long, v long"))
 
 
-def near_duplicates(texts: DataFrame, banding: Banding = Banding(), carry: tuple[str, ...] = ()) -> DataFrame:
-    """Group the texts that chains of near-equal shingle sets connect.
-
-    ``texts`` has ``id`` (long) and ``text``; other columns are ignored.
-    Returns one row per input row: ``id``, ``n_shingles`` (size of the set),
-    ``component``, the smallest id reachable, itself included, and the columns
-    that ``carry`` names.  Null texts and texts of too few words have an empty
-    set and are linked with nothing.
-    Rows with a null id have a null component.  Rows that share an id count as
-    one text that resembles whatever any of them resembles.
-    """
-    texts = texts.select(F.col("id").cast("long").alias("id"), "text", *carry)
-    signed = saved(signatures(texts, banding), "signatures")
-    known = signed.where("id is not null and set_key is not null")
-    classes = known.groupBy("set_key").agg(F.min("id").alias("first"))
+def _linked(texts: DataFrame, known: DataFrame, classes: DataFrame, banding: Banding, save: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Components of the texts that stand for their set; ``save`` keeps what is read more than once."""
     one_each = known.join(classes, "set_key").where("id = first").dropDuplicates(["id", "set_key"])
-    one_each = saved(one_each.select("id", "bands", "minima"), "distinct-sets")
+    one_each = save(one_each.select("id", "bands", "minima"), "distinct-sets")
     minima = one_each.select("id", "minima")
 
     in_bucket = one_each.select("id", F.explode("bands").alias("bucket"))
     shared = in_bucket.groupBy("bucket").agg(
         F.min("id").alias("hub"), F.max("id").alias("top"), F.count("*").alias("n")).where("hub < top")
-    members = saved(in_bucket.join(shared.select("bucket", "hub", "n"), "bucket"), "buckets")
+    members = save(in_bucket.join(shared.select("bucket", "hub", "n"), "bucket"), "buckets")
 
     wanted = members.select("id").distinct()
     found = texts.select("id", "text").join(wanted, "id")
@@ -203,9 +210,9 @@ def near_duplicates(texts: DataFrame, banding: Banding = Banding(), carry: tuple
             yield pa.record_batch({"id": batch["id"], "shingles": pa.array(
                 [s.view(np.int64) for s in shingles], pa.list_(pa.int64()))})
 
-    sets = saved(found.mapInArrow(sets_of, "id long, shingles array<long>"), "shingles")
+    sets = save(found.mapInArrow(sets_of, "id long, shingles array<long>"), "shingles")
     to_hub = members.where("id <> hub").select(F.col("hub").alias("u"), F.col("id").alias("v")).distinct()
-    links = saved(_confirmed(_likely(to_hub, minima, banding), sets, banding), "links")
+    links = save(_confirmed(_likely(to_hub, minima, banding), sets, banding), "links")
     part = components(links)
 
     placed = members.join(part, members["id"] == part["node"], "left").select(
@@ -216,8 +223,26 @@ def near_duplicates(texts: DataFrame, banding: Banding = Banding(), carry: tuple
     # similar texts share many buckets; of those with the same members one will do
     mixed = mixed.groupBy("who", "n").agg(F.min("bucket").alias("bucket")).select("bucket")
     more = _across_components(placed.join(mixed, "bucket").join(minima, "id").join(sets, "id"), banding)
-    part = components(part.select(F.col("node").alias("u"), F.col("component").alias("v")).union(more))
+    return components(part.select(F.col("node").alias("u"), F.col("component").alias("v")).union(more))
+
+
+def near_duplicates(texts: DataFrame, banding: Banding = Banding(), carry: tuple[str, ...] = ()) -> DataFrame:
+    """Group the texts that chains of near-equal shingle sets connect.
 
+    ``texts`` has ``id`` (long) and ``text``; other columns are ignored.
+    Returns one row per input row: ``id``, ``n_shingles`` (size of the set),
+    ``component``, the smallest id reachable, itself included, and the columns
+    that ``carry`` names.  Null texts and texts of too few words have an empty
+    set and are linked with nothing.
+    Rows with a null id have a null component.  Rows that share an id count as
+    one text that resembles whatever any of them resembles.
+    """
+    texts = texts.select(F.col("id").cast("long").alias("id"), "text", *carry)
+    signed = saved(signatures(texts, banding), "signatures")
+    known = signed.where("id is not null and set_key is not null")
+    classes = known.groupBy("set_key").agg(F.min("id").alias("first"))
+    with passing_tables(texts.sparkSession) as save:
+        part = _linked(texts, known, classes, banding, save)
     of_set = classes.join(part, classes["first"] == part["node"], "left").select(
         "set_key", F.coalesce("component", "first").alias("component"))
     # the smallest id of a row's own set may still differ where an id has several texts

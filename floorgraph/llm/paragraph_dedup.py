@@ -4,14 +4,19 @@ Paragraphs are the lines of a text.  Each gets few, short MinHash bands, tuned
 so that hardly any similar pair shares none; colliding paragraphs are joined
 and confirmed by their exact Jaccard similarity, and chains of similar ones
 form a component, of which only the first document keeps its paragraphs.
+Passages inside longer paragraphs or across their ends come from
+``repeated_passages``.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorgraph.llm.near_duplicates import Banding, near_duplicates, saved
+from floorgraph.llm.repeated_passages import repeated_passages
 
 #: A pair at similarity 0.8 shares no band once in 2,700 cases; short bands suit texts that have little in common by chance.
 PARAGRAPHS = Banding(words=5, percent=80, rows=3, bands=11, least_words=20)
@@ -41,11 +46,38 @@ def repeated_paragraphs(docs: DataFrame, banding: Banding = PARAGRAPHS) -> DataF
         "doc_id", "text_hash", "paragraph", "n_shingles", "first_doc_id", "component").distinct()
 
 
+def repeated_text(docs: DataFrame) -> DataFrame:
+    """The rows of ``repeated_paragraphs`` and, with a null ``paragraph``, those of ``repeated_passages``."""
+    return repeated_paragraphs(docs).unionByName(repeated_passages(docs), allowMissingColumns=True)
+
+
+_WORD = re.compile("[^ \t-\r]+")
+
+
+def _cut(text, paragraphs, passages):
+    """The text without these paragraphs and ranges of words; paragraphs of which nothing is left go too."""
+    if text is None:
+        return None
+    words, kept, at = [m.span() for m in _WORD.finditer(text)], [], 0
+    for passage in sorted(passages):
+        start, stop = max(at, words[passage["start"]][0]), words[passage["stop"] - 1][1]
+        if start < stop:
+            # line ends stay, so that paragraphs keep their numbers
+            kept += [text[at:start], "\n" * text.count("\n", start, stop)]
+            at = stop
+    rest = "".join([*kept, text[at:]]).split("\n")
+    return "\n".join(new for i, (old, new) in enumerate(zip(text.split("\n"), rest, strict=True))
+                     if i not in paragraphs and (new == old or new.strip()))
+
+
 def without_paragraphs(docs: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Take the repeated paragraphs out of ``text``; all rows and columns stay."""
+    """Take repeated paragraphs, and passages if there are any, out of ``text``; all rows and columns stay."""
+    passage = F.when(F.col("start").isNotNull(), F.struct("start", "stop")) if "start" in repeated.columns else F.lit(None).cast("struct<start: int, stop: int>")
     gone = repeated.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
-        F.collect_set("paragraph").alias("_gone"))
+        F.collect_set("paragraph").alias("_gone"), F.collect_set(passage).alias("_passages"))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i)), "\n")
     joined = docs.join(gone, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)
+    # only texts with passages are sent to Python
+    cut = F.udf(_cut, "string")(F.when(F.size("_passages") > 0, F.col("text")), "_gone", "_passages")
+    text = F.when(F.col("_gone").isNull(), F.col("text")).when(F.size("_passages") > 0, cut).otherwise(kept)
     return joined.select(*[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns])

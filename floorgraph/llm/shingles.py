@@ -48,8 +48,9 @@ def word_hashes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     edge[starts_text] = inside[starts_text]
     start = np.flatnonzero(edge)
     # a word ends at white space or where the next text begins
-    stop = np.flatnonzero(~inside)
-    stop = np.union1d(np.union1d(stop, starts_text), [len(data)])
+    outside = ~inside
+    outside[starts_text] = True
+    stop = np.append(np.flatnonzero(outside), len(data))
     stop = stop[np.searchsorted(stop, start, "right")]
     lower = data + np.where((data >= 65) & (data <= 90), 32, 0).astype(np.uint8)
     total = np.zeros(len(data) + 1, np.uint64)
@@ -58,17 +59,22 @@ def word_hashes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mix(words + (stop - start).astype(np.uint64)), np.searchsorted(start, offsets)
 
 
+def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Ranges of texts that are short enough together to be hashed at once."""
+    lengths = texts.cast(pa.large_string()).fill_null("")
+    sizes = np.diff(np.frombuffer(lengths.buffers()[1], np.int64)[lengths.offset:lengths.offset + len(lengths) + 1])
+    part = np.cumsum(sizes) // SLICE_BYTES if len(sizes) else sizes
+    cuts = np.r_[0, np.flatnonzero(np.diff(part)) + 1, len(sizes)]
+    yield from zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)
+
+
 def shingle_sets(texts: pa.Array, size: int, least_words: int = 1) -> Iterator[np.ndarray]:
     """For each text the sorted distinct hashes of its runs of ``size`` words.
 
     A text of fewer words has its whole word sequence as its only shingle; a
     null text or one of fewer than ``least_words`` words has none.
     """
-    lengths = texts.cast(pa.large_string()).fill_null("")
-    sizes = np.diff(np.frombuffer(lengths.buffers()[1], np.int64)[lengths.offset:lengths.offset + len(lengths) + 1])
-    part = np.cumsum(sizes) // SLICE_BYTES if len(sizes) else sizes
-    cuts = np.r_[0, np.flatnonzero(np.diff(part)) + 1, len(sizes)]
-    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+    for a, b in slices(texts):
         words, begin = word_hashes(texts.slice(a, b - a))
         runs = np.zeros(len(words), np.uint64)
         for i in range(min(size, len(words))):
